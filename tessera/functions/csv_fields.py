@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a quoted run with doubled inner quotes, or anything up to a comma.
-_DOUBLED_QUOTE_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-# One field per match: a quoted run with backslash escapes, or anything up to a comma.
-_BACKSLASH_FIELD = r'(?:^|,)("(?:[^"\\]|\\.)*"|[^,]*)'
+# One field per match, each with the comma before it (the line gets a leading comma), so no
+# match is empty: a quoted run with doubled inner quotes, or anything up to the next comma.
+_DOUBLED_QUOTE_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The same with backslash escapes inside quotes.
+_BACKSLASH_FIELD = r',("(?:[^"\\]|\\.)*"|[^,]*)'
 
 
 def _raw_fields(line: Column, pattern: str) -> Column:
-    # An empty line is one empty field.
-    return F.when(line == F.lit(""), F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(line, F.lit(pattern), 1))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1)
 
 
 def _is_quoted(f: Column) -> Column:

@@ -96,3 +96,27 @@ def attribute_conflicts(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
                .agg(F.count_distinct(attr).alias("names")).where(F.col("names") > 1))
     return counted.join(members(rows, spec), spec.business_key, "inner").select(
         F.col(spec.business_key).alias("business_key"), "names", F.col(attr).alias("chosen"))
+
+
+def upsert_keeping_latest(existing: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Upsert where each member keeps the attributes of its greatest ``order_by`` over all
+    loads, not just the newest load (late rows with old dates cannot override a newer name).
+
+    ``existing`` carries the chosen row's ``order_by`` value in ``_order``; so does the result.
+    New members get the next keys in business-key order.
+    """
+    (attr,) = spec.attributes
+    bk, sk = spec.business_key, spec.surrogate_key
+    batch = (rows.where(F.col(bk).isNotNull()).groupBy(bk)
+             .agg(F.max(F.struct(F.col(spec.order_by).alias("o"), F.col(attr).alias("a")))
+                  .alias("_b")))
+    joined = existing.select(bk, attr, sk, "_order").join(batch, bk, "full_outer")
+    old = F.when(F.col(sk).isNotNull(), F.struct(F.col("_order").alias("o"), F.col(attr).alias("a")))
+    best = F.greatest(old, F.col("_b"))
+    resolved = joined.select(bk, sk, best.alias("_best"))
+    flat = resolved.select(bk, F.col("_best.a").alias(attr), sk, F.col("_best.o").alias("_order"))
+    known = flat.where(F.col(sk).isNotNull())
+    fresh = flat.where(F.col(sk).isNull()).drop(sk)
+    top = existing.agg(F.max(sk)).first()[0] or 0
+    keyed = assign_dense_keys(fresh, bk, sk, offset=int(top)).select(bk, attr, sk, "_order")
+    return known.select(bk, attr, sk, "_order").unionByName(keyed)

@@ -25,13 +25,17 @@ def available() -> list[str]:
     return sorted(f.name[:-4] for f in files if f.name.endswith(".sql") and f.name[:-4] not in shared)
 
 
-def query_sql(name: str) -> str:
-    """The full SQL of query ``name``, shared parts included."""
-    body = _read(name)
+def compose(body: str, star: bool = False) -> str:
+    """A query body with the shared parts it builds on in front."""
     if body.lstrip().startswith("-- retail"):
         return _read(_RETAIL_PREFIX) + "\n" + body
     parts = [_read("staged_sales")]
-    if name in _STAR_QUERIES:
+    if star:
         parts.append(_read("star_dimensions"))
     parts.append(body)
     return "\n".join(parts)
+
+
+def query_sql(name: str) -> str:
+    """The full SQL of query ``name``, shared parts included."""
+    return compose(_read(name), name in _STAR_QUERIES)

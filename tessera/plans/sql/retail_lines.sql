@@ -8,8 +8,7 @@ reg_n AS (SELECT dataset, count(*) AS n FROM reg GROUP BY dataset),
 data_lines AS (
     SELECT dataset, file_name, line_no, line,
            list_transform(
-               CASE WHEN regexp_replace(line, '\r$', '') = '' THEN ['']
-                    ELSE regexp_extract_all(regexp_replace(line, '\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) END,
+               regexp_extract_all(',' || regexp_replace(line, '\r$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
                lambda x: CASE WHEN x = '' THEN NULL
                          WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                               THEN replace(substr(x, 2, length(x) - 2), '""', '"')

@@ -21,7 +21,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
@@ -128,10 +128,12 @@ class Warehouse:
         if not self.store.exists("state"):
             self.store.write(marks.select("last_load", "set_at"), "state", "seed")
 
-    def load_staging(self, landed: DataFrame) -> str | None:
-        """Stage the lines of files not loaded before; returns the run id, or None when
-        nothing was new. Accepted and quarantined lines are written in one pass; the run and
-        its file list become visible together."""
+    def stage_run(self, landed: DataFrame) -> tuple[str, list] | None:
+        """Write the staging run of files not loaded before, without making it visible.
+
+        Returns the run id and the manifest changes that publish it, or None when no file
+        was new. Accepted and quarantined lines are written in one pass.
+        """
         parsed = staging_ops.stage(staging_ops.new_files_only(landed, self.loaded_files()))
         run_id = _dt.datetime.now(_dt.UTC).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
         part = f"run={run_id}"
@@ -140,11 +142,26 @@ class Warehouse:
         files = (written.groupBy("source_file").agg(F.max("file_time").alias("file_time"),
                                                     F.count(F.lit(1)).alias("lines"))
                  .select("source_file", "file_time", F.lit(run_id).alias("run_id"), "lines"))
-        files_location = self.store.write(files, "loaded_files", part, commit=False)
-        if self.spark.read.schema(schema_of(LOADED_FILES_DDL)).parquet(files_location) \
-                .limit(1).count() == 0:
+        seen = Observation(f"files_{run_id}")
+        files_location = self.store.write(files.observe(seen, F.count(F.lit(1)).alias("n")),
+                                          "loaded_files", part, commit=False)
+        if not seen.get["n"]:
+            return None
+        return run_id, [("staging", part, location), ("loaded_files", part, files_location)]
+
+    def staged_at(self, location: str) -> DataFrame:
+        """Accepted rows of a staging run written at ``location`` (committed or not yet)."""
+        return (self.spark.read.schema(_PARSED_SCHEMA).parquet(location)
+                .where(~F.col("quarantined")).select(*STAGING_COLUMNS))
+
+    def load_staging(self, landed: DataFrame) -> str | None:
+        """Stage the lines of files not loaded before; returns the run id, or None when nothing
+        was new. The run and its file list become visible together."""
+        staged = self.stage_run(landed)
+        if staged is None:
             return None
-        self.store.commit([("staging", part, location), ("loaded_files", part, files_location)])
+        run_id, changes = staged
+        self.store.commit(changes)
         return run_id
 
     # ---------------------------------------------------------------------------- extract
@@ -166,8 +183,10 @@ class Warehouse:
     def extract(self, window: BatchWindow) -> int:
         """Write the bronze part of ``window``; returns its row count."""
         batch = mark_ops.in_window(self.staging(), window.lo, window.hi)
-        location = self.store.write(batch, "bronze", window.part, commit=False)
-        n = self.spark.read.schema(schema_of(STAGING_DDL)).parquet(location).count()
+        seen = Observation(f"bronze_{uuid.uuid4().hex[:8]}")
+        location = self.store.write(batch.observe(seen, F.count(F.lit(1)).alias("n")), "bronze",
+                                    window.part, commit=False)
+        n = seen.get["n"]
         if n:
             self.store.commit([("bronze", window.part, location)])
         return n
@@ -186,9 +205,12 @@ class Warehouse:
     def load_dimensions(self, window: BatchWindow) -> None:
         """Upsert each dimension from the window's silver rows (a build when empty)."""
         rows = self.silver([window.part])
+        changes = []
         for spec in ALL_DIMENSIONS:
-            existing = self.dimension(spec)
-            self.store.write(dimension_ops.upsert(existing, rows, spec), spec.table)
+            merged = dimension_ops.upsert(self.dimension(spec), rows, spec)
+            changes.append((spec.table, WHOLE_TABLE,
+                            self.store.write(merged, spec.table, commit=False)))
+        self.store.commit(changes)
 
     def load_fact(self, window: BatchWindow, mode: str = "build") -> None:
         """``build``: the window's fact part holds one row per silver row of the window.
