@@ -10,27 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole numbers: optional sign, then digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Decimals that are truncated: optional sign, digits, a point, digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+\.[0-9]+$"
-
-
-def _whole_part(raw: Column) -> Column:
-    t = F.trim(raw)
-    return (F.when(t.rlike(INTEGER_TEXT), t)
-            .when(t.rlike(DECIMAL_TEXT), F.regexp_extract(t, r"^([+-]?[0-9]+)\.", 1)))
+# A number as landed: optional spaces, optional sign, digits, optionally a point and more
+# digits, optional spaces. Group 1 is the whole part, which is the value truncated toward zero.
+NUMBER_TEXT = r"^ *([+-]?[0-9]+)(?:\.[0-9]+)? *$"
 
 
 def parse_number(raw: Column, dtype: str) -> Column:
-    """The value of ``raw`` as ``dtype`` (``bigint`` or ``int``), null when blank or bad."""
-    return _whole_part(raw).try_cast(dtype)
+    """The value of ``raw`` as ``dtype`` (``bigint`` or ``int``), null when blank or bad.
+
+    One regular expression per value: it both validates the text and extracts the whole part.
+    """
+    whole = F.regexp_extract(raw, NUMBER_TEXT, 1)
+    return F.when(whole != F.lit(""), whole).try_cast(dtype)
 
 
 def is_blank(raw: Column) -> Column:
     return raw.isNull() | (F.trim(raw) == F.lit(""))
 
 
-def is_bad_number(raw: Column, dtype: str) -> Column:
+def is_bad_number(raw: Column, dtype: str, parsed: Column | None = None) -> Column:
     """True when ``raw`` is neither blank nor a number that fits ``dtype``."""
-    return ~is_blank(raw) & parse_number(raw, dtype).isNull()
+    value = parse_number(raw, dtype) if parsed is None else parsed
+    return ~is_blank(raw) & value.isNull()

@@ -35,8 +35,10 @@ LINE_KEY = ["source_file", "line_no"]
 
 
 def distinct_lines(landed: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); repeated lines are exact copies."""
-    return landed.dropDuplicates(LINE_KEY)
+    """One row per (source_file, line_no). Repeated lines are exact copies (a file that
+    landed twice), so a whole-row ``distinct`` removes them; it runs as a hash aggregate
+    with map-side pre-aggregation, unlike a keyed ``dropDuplicates`` over text columns."""
+    return landed.distinct()
 
 
 def parse_lines(landed: DataFrame) -> DataFrame:
@@ -51,17 +53,18 @@ def parse_lines(landed: DataFrame) -> DataFrame:
             typed.append(parse_number(raw, NUMERIC_COLUMNS[target]).alias(target))
         else:
             typed.append(raw.alias(target))
-    bad = F.filter(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
-                           is_bad_number(F.col(c), t).alias("bad"))
-                  for c, t in NUMERIC_COLUMNS.items()]),
-        lambda x: x["bad"])
-    bad_fields = F.transform(bad, lambda x: F.struct(x["column_name"].alias("column_name"),
-                                                     x["raw_value"].alias("raw_value")))
+    keep_raw = [F.col(c).alias(f"_raw_{c}") for c in NUMERIC_COLUMNS]
     out = landed.select(F.col("source_file"), F.col("line_no").cast("int").alias("line_no"),
                         F.col("file_time").cast("timestamp_ntz").alias("file_time"),
-                        *typed, bad_fields.alias("bad_fields"))
-    return (out.withColumn("quarantined", F.size("bad_fields") > 0)
+                        *typed, *keep_raw)
+    # Bad fields as an array without lambdas, so the projection stays code-generated; each
+    # check reuses the parsed value instead of parsing again.
+    bad_fields = F.array_compact(F.array(*[
+        F.when(is_bad_number(F.col(f"_raw_{c}"), t, F.col(c)),
+               F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw_value")))
+        for c, t in NUMERIC_COLUMNS.items()]))
+    return (out.withColumn("bad_fields", bad_fields)
+            .withColumn("quarantined", F.size("bad_fields") > 0)
             .select(*STAGING_COLUMNS, "bad_fields", "quarantined"))
 
 

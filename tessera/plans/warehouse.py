@@ -207,7 +207,10 @@ class Warehouse:
         rows = self.silver([window.part])
         changes = []
         for spec in ALL_DIMENSIONS:
-            merged = dimension_ops.upsert(self.dimension(spec), rows, spec)
+            if self.store.exists(spec.table):
+                merged = dimension_ops.upsert(self.dimension(spec), rows, spec)
+            else:
+                merged = dimension_ops.build(rows, spec)
             changes.append((spec.table, WHOLE_TABLE,
                             self.store.write(merged, spec.table, commit=False)))
         self.store.commit(changes)
