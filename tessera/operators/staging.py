@@ -35,10 +35,13 @@ LINE_KEY = ["source_file", "line_no"]
 
 
 def distinct_lines(landed: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no). Repeated lines are exact copies (a file that
-    landed twice), so a whole-row ``distinct`` removes them; it runs as a hash aggregate
-    with map-side pre-aggregation, unlike a keyed ``dropDuplicates`` over text columns."""
-    return landed.distinct()
+    """One row per (source_file, line_no). A repeated line is a copy from a file that landed
+    twice: the same text, landed at the same or a later time. Grouping by every column but
+    ``file_time`` and keeping the earliest landing removes copies in one hash aggregate with
+    map-side pre-aggregation (a keyed ``dropDuplicates`` over text columns would sort)."""
+    content = [c for c in landed.columns if c != "file_time"]
+    return (landed.groupBy(*content).agg(F.min("file_time").alias("file_time"))
+            .select(*landed.columns))
 
 
 def parse_lines(landed: DataFrame) -> DataFrame:
