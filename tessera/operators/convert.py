@@ -60,16 +60,24 @@ def registry_entries(registry: DataFrame) -> DataFrame:
 
 
 def registry_columns(registry: DataFrame) -> dict[str, list[RegistryColumn]]:
-    """Each dataset's columns in position order; exact repeats of an entry count once."""
-    rows = (registry.select("dataset", "column_position", "column_name", "data_type")
-            .distinct().collect())
+    """Each dataset's columns in position order, one per position: repeated entries count
+    once, and when several names share a position the first by code point is used."""
+    first = F.min(F.struct("column_name", "data_type"))
+    rows = (registry.groupBy("dataset", "column_position").agg(first.alias("e"))
+            .select("dataset", "column_position", "e.column_name", "e.data_type").collect())
     out: dict[str, list[RegistryColumn]] = {}
-    for r in sorted(rows, key=lambda r: (r.dataset, r.column_position, r.column_name)):
+    for r in sorted(rows, key=lambda r: (r.dataset, r.column_position)):
         out.setdefault(r.dataset, []).append(
             RegistryColumn(int(r.column_position), r.column_name, r.data_type))
     return out
 
 
+def registry_column_counts(registry: DataFrame) -> DataFrame:
+    """Number of columns (distinct positions) per dataset."""
+    return registry.groupBy("dataset").agg(
+        F.count_distinct("column_position").alias("n"))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines of ``part-*`` files, with ``fields`` split from the line minus a trailing CR."""
     return (lines.where(F.col("file_name").startswith(DATA_FILE_PREFIX))
@@ -144,7 +152,7 @@ def inferred_types(lines: DataFrame, registry: DataFrame) -> DataFrame:
     broadcast; the lines are exploded into (dataset, position, value) and aggregated with
     partial aggregation before the shuffle.
     """
-    counts = registry.distinct().groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
+    counts = registry_column_counts(registry)
     rows = data_lines(lines).join(F.broadcast(counts), "dataset")
     cells = (rows.where(F.size("fields") == F.col("n"))
              .select("dataset", F.posexplode("fields").alias("pos", "v")))
@@ -158,7 +166,10 @@ def inferred_types(lines: DataFrame, registry: DataFrame) -> DataFrame:
             .when(F.col("all_int"), F.lit("bigint"))
             .when(F.col("all_dec"), F.lit("double")).otherwise(F.lit("string")))
     present = data_lines(lines).select("dataset").distinct()
-    reg = registry.join(present, "dataset", "left_semi")
+    first = F.min(F.struct("column_name", "data_type"))
+    reg = (registry.groupBy("dataset", "column_position").agg(first.alias("e"))
+           .select("dataset", "column_position", "e.column_name", "e.data_type")
+           .join(present, "dataset", "left_semi"))
     return (reg.join(per, ["dataset", "column_position"], "left")
             .select("dataset", F.col("column_position").cast("int").alias("column_position"),
                     "column_name", F.col("data_type").alias("declared_type"),

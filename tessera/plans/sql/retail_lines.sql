@@ -1,8 +1,11 @@
 -- Retail data lines (files named part-*) split into fields: trailing CR dropped, commas
 -- outside double quotes split, quotes removed, doubled quotes made single, empty fields null.
 -- Each registry column is checked against its declared type.
+-- One registry column per position; of several names at one position the first wins.
 WITH reg AS (
-    SELECT DISTINCT dataset, column_name, data_type, column_position FROM retail_registry
+    SELECT dataset, column_position, min(column_name) AS column_name,
+           arg_min(data_type, column_name) AS data_type
+    FROM retail_registry GROUP BY dataset, column_position
 ),
 reg_n AS (SELECT dataset, count(*) AS n FROM reg GROUP BY dataset),
 data_lines AS (

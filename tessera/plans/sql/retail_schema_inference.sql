@@ -9,5 +9,5 @@ SELECT r.dataset, CAST(r.column_position AS INTEGER) AS column_position, r.colum
        r.data_type AS declared_type,
        CASE WHEN coalesce(p.vals, 0) = 0 THEN 'string' WHEN p.all_int THEN 'bigint'
             WHEN p.all_dec THEN 'double' ELSE 'string' END AS inferred_type
-FROM retail_registry r LEFT JOIN per p ON p.dataset = r.dataset AND p.pos = r.column_position
+FROM reg r LEFT JOIN per p ON p.dataset = r.dataset AND p.pos = r.column_position
 WHERE r.dataset IN (SELECT dataset FROM data_lines)
