@@ -88,3 +88,23 @@ def test_convert_all_reports_each_dataset_and_writes_json_lines(spark):
     assert {"item_id": 3, "item_name": "é ", "item_price": 4.25, "item_date": None} in records
     rejects = converter.read_rejects(spark, target)
     assert rejects.count() == 4
+
+
+def test_part_files_and_registry_read_from_folders(spark, tmp_path):
+    base = tmp_path / "retail"
+    (base / "items").mkdir(parents=True)
+    (base / "items" / "part-00000").write_text('1,a\n2,"b, c"\r\n')
+    (base / "items" / "temp.txt").write_text("scratch\n")
+    (base / "schemas.json").write_text(
+        '{"items": [{"column_name": "name", "data_type": "string", "column_position": 2},'
+        ' {"column_name": "id", "data_type": "integer", "column_position": 1}]}')
+    from tessera.sources.retail import read_part_files, read_registry_json
+    lines = read_part_files(spark, str(base))
+    got = sorted((r.dataset, r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert got == [("items", "part-00000", 1, "1,a"), ("items", "part-00000", 2, '2,"b, c"\r'),
+                   ("items", "temp.txt", 1, "scratch")]
+    registry = read_registry_json(spark, str(base / "schemas.json"))
+    cols = conv.registry_columns(registry)["items"]
+    parsed = conv.parse_dataset(lines, cols)
+    assert sorted(tuple(r) for r in conv.converted(parsed, cols).collect()) == [
+        (1, "a", "part-00000"), (2, "b, c", "part-00000")]
