@@ -33,7 +33,8 @@ from tessera.operators.enrich import enrich
 from tessera.operators.facts import FACT_KEYS, GRAIN, build_fact
 from tessera.operators.schemas import (FACT_DDL, LOADED_FILES_DDL, SILVER_DDL, STAGING_COLUMNS,
                                        STAGING_DDL, STATE_DDL, TABLE_DDL, schema_of)
-from tessera.operators.upsert import latest_per_key, upsert
+from tessera.operators import upsert as upsert_ops
+from tessera.operators.upsert import latest_per_key
 from tessera.storage import WHOLE_TABLE, TableStore
 
 _BAD_FIELD = StructType([StructField("column_name", StringType(), True),
@@ -44,6 +45,15 @@ _PARSED_SCHEMA = StructType(schema_of(STAGING_DDL).fields + [
 _NO_LOWER_BOUND = "lo=none"
 
 
+def _fact_key_match(increment: DataFrame) -> tuple[DataFrame, F.Column]:
+    """The increment's four keys (renamed) and a null-safe equality with a fact row's keys."""
+    keys = increment.select(*[F.col(k).alias(f"_s_{k}") for k in FACT_KEYS])
+    cond = F.lit(True)
+    for k in FACT_KEYS:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+    return keys, cond
+
+
 class RefreshStopped(RuntimeError):
     """Raised when a refresh is asked to stop after a step (used to rehearse recovery)."""
 
@@ -226,12 +236,42 @@ class Warehouse:
             return
         latest = latest_per_key(rows, GRAIN, ["file_time", "source_file", "line_no"],
                                 rows.columns).drop("versions")
-        increment = build_fact(latest, dims)
-        merged = upsert(self.fact(), increment, FACT_KEYS)
-        location = self.store.write(merged, "factsales", WHOLE_TABLE, commit=False)
-        changes = [("factsales", p, None) for p in self.store.part_names("factsales")
-                   if p != WHOLE_TABLE]
-        self.store.commit(changes + [("factsales", WHOLE_TABLE, location)])
+        self.upsert_fact(build_fact(latest, dims), window.part)
+
+    def upsert_fact(self, increment: DataFrame, part: str) -> None:
+        """Upsert fact rows (one per four keys) on the four surrogate keys.
+
+        The increment becomes the fact part ``part``. Only the other parts that hold a row
+        with a matching key are rewritten, without those rows. They are found by one
+        semi-join over the key columns, narrowed to the increment's date-key range so Parquet
+        statistics skip the row groups of unrelated windows.
+        """
+        if self.store.exists("factsales") and upsert_ops.duplicate_keys(increment, FACT_KEYS) \
+                .limit(1).count():
+            raise upsert_ops.DuplicateSourceKey("fact increment repeats a sale's four keys")
+        inc_location = self.store.write(increment, "factsales", part, commit=False)
+        inc = self.spark.read.schema(schema_of(FACT_DDL)).parquet(inc_location)
+        others = {p: loc for p, loc in zip(self.store.part_names("factsales"),
+                                           self.store.locations("factsales")) if p != part}
+        changes = [("factsales", part, inc_location)]
+        if others:
+            lo, hi, has_null = inc.agg(F.min("dim_date_key"), F.max("dim_date_key"),
+                                       F.max(F.col("dim_date_key").isNull())).first()
+            target = self.spark.read.schema(schema_of(FACT_DDL)).parquet(*others.values())
+            in_range = F.col("dim_date_key").between(lo, hi) if lo is not None else F.lit(False)
+            if has_null:
+                in_range = in_range | F.col("dim_date_key").isNull()
+            keys, cond = _fact_key_match(inc)
+            hit_files = (target.where(in_range)
+                         .select(*FACT_KEYS, F.col("_metadata.file_path").alias("f"))
+                         .join(keys, cond, "left_semi").select("f").distinct().collect())
+            hit_parts = {p for p, loc in others.items()
+                         for (f,) in hit_files if f.startswith(loc.rstrip("/") + "/")}
+            for p in sorted(hit_parts):
+                rows = self.store.read("factsales", schema_of(FACT_DDL), [p])
+                kept = rows.join(keys, cond, "left_anti")
+                changes.append(("factsales", p, self.store.write(kept, "factsales", p, commit=False)))
+        self.store.commit(changes)
 
     def load_window(self, window: BatchWindow, fact_mode: str = "build",
                     stop_after: str | None = None) -> int:

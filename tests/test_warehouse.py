@@ -145,3 +145,16 @@ def test_schema_setup_is_repeatable(spark):
     cols = [c.name for c in spark.catalog.listColumns(wh.catalog_table("factsales"))]
     assert cols == ["Revenue", "Units_Sold", "RevPerUnit", "dim_model_key", "dim_branch_key",
                     "dim_dealer_key", "dim_date_key"]
+
+
+def test_fact_upsert_rewrites_only_parts_holding_a_matching_sale(spark):
+    wh = _wh(spark)
+    wh.load_staging(feed(spark, [sale(line=2, date="DT00001", revenue="10"),
+                                 sale(line=3, date="DT00002", revenue="20")]))
+    wh.load_window(BatchWindow(None, "DT00002"), "build")
+    # A later file resends the DT00002 sale with a revised revenue; re-extract its window.
+    wh.load_staging(feed(spark, [sale(file="f9.csv", line=2, date="DT00002", revenue="25",
+                                      landed=T0 + dt.timedelta(days=1))]))
+    wh.load_window(BatchWindow("DT00001", "DT00002"), "upsert")
+    assert sorted(r.Revenue for r in wh.fact().collect()) == [10, 25]
+    assert sorted(wh.store.part_names("factsales")) == ["lo=DT00001", "lo=none"]
