@@ -158,3 +158,21 @@ def test_fact_upsert_rewrites_only_parts_holding_a_matching_sale(spark):
     wh.load_window(BatchWindow("DT00001", "DT00002"), "upsert")
     assert sorted(r.Revenue for r in wh.fact().collect()) == [10, 25]
     assert sorted(wh.store.part_names("factsales")) == ["lo=DT00001", "lo=none"]
+
+
+def test_line_numbers_hold_across_file_splits(spark):
+    folder = tempfile.mkdtemp(prefix="tessera-split-")
+    header = ("Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,"
+              "BranchName,DealerName,Product_Name\r\n")
+    with open(os.path.join(folder, "big.csv"), "w", newline="") as fh:
+        fh.write(header + "".join(f"BR1,D{i},M-{i},{i},1,DT00001,1,1,2020,North,Dealer,Velora\r\n"
+                                  for i in range(3000)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 3
+        rows = read_landed_csv(spark, folder)
+        got = sorted((r.line_no, r.Revenue) for r in rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 2, str(i)) for i in range(3000)]
