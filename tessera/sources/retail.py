@@ -1,8 +1,8 @@
 """Retail inputs as files: dataset folders of headerless part files, and a JSON registry.
 
 ``read_part_files`` gives one row per line (``dataset`` is the parent folder, ``file_name``
-the file, ``line_no`` the 1-based line), the layout the converter takes. Files are read whole
-and split into lines inside the task, so line numbers are exact. ``read_registry_json`` turns a
+the file, ``line_no`` the 1-based line), the layout the converter takes; files are read in
+ordinary splits (see ``text_lines``). ``read_registry_json`` turns a
 registry file mapping each dataset to its ``[{column_name, data_type, column_position}]`` into
 one row per entry.
 """
@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.streaming.retail_files import lines_of_files
+from tessera.sources.text_lines import numbered_lines
 
 _REGISTRY_SCHEMA = ("map<string, array<struct<column_name: string, data_type: string, "
                     "column_position: int>>>")
 
 
 def read_part_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lines_of_files(spark.read.text(f"{base_dir.rstrip('/')}/*/*", wholetext=True))
+    lines = numbered_lines(spark, f"{base_dir.rstrip('/')}/*/*")
+    return lines.select(F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1).alias("dataset"),
+                        "file_name", "line_no", "line")
 
 
 def read_registry_json(spark: SparkSession, path: str) -> DataFrame:

@@ -101,7 +101,8 @@ def test_part_files_and_registry_read_from_folders(spark, tmp_path):
     from tessera.sources.retail import read_part_files, read_registry_json
     lines = read_part_files(spark, str(base))
     got = sorted((r.dataset, r.file_name, r.line_no, r.line) for r in lines.collect())
-    assert got == [("items", "part-00000", 1, "1,a"), ("items", "part-00000", 2, '2,"b, c"\r'),
+    # A CRLF line end is a line end, so the stored line has no CR.
+    assert got == [("items", "part-00000", 1, "1,a"), ("items", "part-00000", 2, '2,"b, c"'),
                    ("items", "temp.txt", 1, "scratch")]
     registry = read_registry_json(spark, str(base / "schemas.json"))
     cols = conv.registry_columns(registry)["items"]
