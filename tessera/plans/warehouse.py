@@ -94,6 +94,25 @@ class Warehouse:
                     f"CREATE TABLE IF NOT EXISTS {schema}.{t} ({TABLE_DDL[t]}) USING parquet "
                     f"LOCATION '{self.root}/catalog/{t}'")
 
+    def register_views(self) -> list[str]:
+        """Temporary views ``<namespace>_<table>`` over the committed contents of every table,
+        for plain SQL; the views read the folders committed when they were made."""
+        readers = {"staging": self.staging, "rejects": self.rejects, "state": self.marks,
+                   "bronze": self.bronze, "silver": self.silver, "factsales": self.fact,
+                   **{spec.table: (lambda s=spec: self.dimension(s)) for spec in ALL_DIMENSIONS}}
+        names = []
+        for table, read in readers.items():
+            name = f"{self.namespace}_{table}"
+            read().createOrReplaceTempView(name)
+            names.append(name)
+        return names
+
+    def sql_on_path(self, table: str, select: str = "*") -> DataFrame:
+        """``SELECT <select> FROM parquet.`<folder>` `` over a one-part table's committed
+        folder, as plain Spark SQL over a Parquet path."""
+        (location,) = self.store.locations(table)
+        return self.spark.sql(f"SELECT {select} FROM parquet.`{location}`")
+
     def catalog_table(self, table: str) -> str:
         schema = {"staging": "staging", "state": "staging", "silver": "silver"}.get(table, "gold")
         return f"{self.namespace}_{schema}.{table}"
@@ -287,9 +306,16 @@ class Warehouse:
         return n
 
     # ---------------------------------------------------------------------------- refresh
-    def refresh(self, landed: DataFrame, stop_after: str | None = None) -> DataFrame:
+    def refresh(self, landed: DataFrame, stop_after: str | None = None,
+                mode: str = "incremental") -> DataFrame:
         """Stage new files, extract past the mark, enrich, load dimensions and the fact, then
-        move the mark. Stops at the first failed step; running it again resumes safely."""
+        move the mark. Stops at the first failed step; running it again resumes safely.
+
+        ``mode="full"`` afterwards rebuilds every dimension and the fact from all silver
+        batches (see ``full_rebuild``).
+        """
+        if mode not in ("incremental", "full"):
+            raise ValueError(f"unknown refresh mode {mode!r}")
         self.setup()
         self.load_staging(landed)
         window = self.plan_window()
@@ -299,6 +325,8 @@ class Warehouse:
                 self.advance_mark(window)
             else:
                 self.store.commit([("pending", WHOLE_TABLE, None)])
+        if mode == "full" and self.store.exists("silver"):
+            self.full_rebuild()
         return self.report()
 
     def full_rebuild(self) -> None:

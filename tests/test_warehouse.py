@@ -176,3 +176,15 @@ def test_line_numbers_hold_across_file_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(i + 2, str(i)) for i in range(3000)]
+
+
+def test_sql_over_committed_tables_and_full_mode(spark):
+    wh = _wh(spark)
+    wh.refresh(feed(spark, [sale(line=i, date=f"DT{i:05d}", revenue=str(i)) for i in range(2, 6)]),
+               mode="full")
+    names = wh.register_views()
+    assert f"{wh.namespace}_silver" in names
+    total = spark.sql(f"SELECT sum(Revenue) AS r FROM {wh.namespace}_factsales").first().r
+    assert total == 2 + 3 + 4 + 5
+    assert wh.sql_on_path("dim_date", "count(*) AS n").first().n == 4
+    assert wh.store.part_names("factsales") == ["all"]
