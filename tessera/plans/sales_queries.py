@@ -36,7 +36,7 @@ def _marks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    return Warehouse(spark, new_work_folder(spark, purpose))
+    return Warehouse(spark, new_work_folder(spark, purpose), fresh=True)
 
 
 def silver_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,11 +71,12 @@ class BatchWindow:
 class Warehouse:
     """One warehouse folder. ``namespace`` prefixes its catalog schemas."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "tessera"):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "tessera",
+                 fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
-        self.store = TableStore(spark, self.root)
+        self.store = TableStore(spark, self.root, fresh=fresh)
 
     # ----------------------------------------------------------------- schemas and tables
     def setup(self) -> None:

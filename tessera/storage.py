@@ -34,10 +34,12 @@ _MANIFEST_SCHEMA = StructType([
 class TableStore:
     """Tables of one warehouse folder, tracked by its manifest."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh``: the folder was just named for this store and holds nothing yet, so
+        there is no manifest to read."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._parts: dict[str, dict[str, str | None]] | None = None
+        self._parts: dict[str, dict[str, str | None]] | None = {} if fresh else None
         self._seq = 0
 
     @property

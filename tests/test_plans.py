@@ -15,7 +15,7 @@ def _plan(df, capsys) -> str:
 
 
 def _loaded(spark):
-    wh = Warehouse(spark, new_work_folder(spark, "plans"))
+    wh = Warehouse(spark, new_work_folder(spark, "plans"), fresh=True)
     wh.seed_marks(marks(spark, [("DT00002", T0)]))
     wh.refresh(feed(spark, [sale(line=i, date=f"DT{i:05d}", branch=f"BR{i % 3}") for i in range(1, 9)]))
     return wh

@@ -18,7 +18,7 @@ from tessera.sources.landed_csv import read_landed_csv
 
 
 def _wh(spark, name="t"):
-    return Warehouse(spark, new_work_folder(spark, name))
+    return Warehouse(spark, new_work_folder(spark, name), fresh=True)
 
 
 def _rows(df, *cols):
