@@ -36,11 +36,14 @@ LINE_KEY = ["source_file", "line_no"]
 
 def distinct_lines(landed: DataFrame) -> DataFrame:
     """One row per (source_file, line_no). A repeated line is a copy from a file that landed
-    twice: the same text, landed at the same or a later time. Grouping by every column but
-    ``file_time`` and keeping the earliest landing removes copies in one hash aggregate with
-    map-side pre-aggregation (a keyed ``dropDuplicates`` over text columns would sort)."""
-    content = [c for c in landed.columns if c != "file_time"]
-    return (landed.groupBy(*content).agg(F.min("file_time").alias("file_time"))
+    twice: the same text, landed at the same or a later time, so the earliest landing is kept.
+
+    Grouping by the line's key (not by every column) lets the optimizer drop columns a later
+    step never uses, so the scan reads only those; the aggregate is pre-combined per task.
+    """
+    others = [c for c in landed.columns if c not in (*LINE_KEY, "file_time")]
+    return (landed.groupBy(*LINE_KEY)
+            .agg(F.min("file_time").alias("file_time"), *[F.first(c).alias(c) for c in others])
             .select(*landed.columns))
 
 

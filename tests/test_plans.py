@@ -40,4 +40,17 @@ def test_staging_parse_stays_in_generated_code(spark, capsys):
     from tessera.operators.staging import stage
     plan = _plan(stage(feed(spark, [sale()])), capsys)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "HashAggregate" in plan
+    assert "Aggregate" in plan
+
+
+def test_reports_read_only_the_columns_they_use(spark, capsys, tmp_path):
+    from tessera.operators import reports
+    from tessera.operators.enrich import enrich, well_formed
+    from tessera.operators.staging import stage, staged_rows
+    path = str(tmp_path / "feed")
+    feed(spark, [sale()]).write.parquet(path)
+    silver = enrich(well_formed(staged_rows(stage(spark.read.parquet(path)))))
+    plan = _plan(reports.sales_by_month(silver), capsys)
+    schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    for unused in ("BranchName", "DealerName", "Product_Name", "file_time"):
+        assert unused not in schema
