@@ -61,7 +61,7 @@ def two_loads(spark: SparkSession, folder: str, purpose: str) -> tuple[Warehouse
     first = BatchWindow(None, m)
     wh.load_window(first, "build")
     after_first = wh.dimensions()
-    hi = mark_ops.upper_bound(wh.staging())
+    hi = wh.loaded_files().agg(F.max("max_date_id")).first()[0]
     if hi is not None and (m is None or hi > m):
         wh.load_window(BatchWindow(m, hi), "upsert")
     return wh, after_first

@@ -28,6 +28,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 from tessera.operators import dimensions as dimension_ops
 from tessera.operators import marks as mark_ops
 from tessera.operators import staging as staging_ops
+from tessera.functions.identifiers import is_well_formed_date_id
 from tessera.operators.dimensions import ALL_DIMENSIONS, DimensionSpec
 from tessera.operators.enrich import enrich
 from tessera.operators.facts import FACT_KEYS, GRAIN, build_fact
@@ -125,6 +126,16 @@ class Warehouse:
     def staging(self) -> DataFrame:
         return self._parsed().where(~F.col("quarantined")).select(*STAGING_COLUMNS)
 
+    def staging_past(self, lo: str | None) -> DataFrame:
+        """Staged rows of the load runs that hold a well-formed Date_ID above ``lo``; the
+        loaded-files log says which, so older runs are not read at all."""
+        if lo is None:
+            return self.staging()
+        runs = [r[0] for r in self.loaded_files().where(F.col("max_date_id") > F.lit(lo))
+                .select("run_id").distinct().collect()]
+        parsed = self.store.read("staging", _PARSED_SCHEMA, [f"run={r}" for r in runs])
+        return parsed.where(~F.col("quarantined")).select(*STAGING_COLUMNS)
+
     def rejects(self) -> DataFrame:
         return staging_ops.rejected_fields(self._parsed())
 
@@ -169,9 +180,13 @@ class Warehouse:
         part = f"run={run_id}"
         location = self.store.write(parsed, "staging", part, commit=False)
         written = self.spark.read.schema(_PARSED_SCHEMA).parquet(location)
+        accepted_date = F.when(~F.col("quarantined")
+                               & is_well_formed_date_id(F.col("Date_ID")), F.col("Date_ID"))
         files = (written.groupBy("source_file").agg(F.max("file_time").alias("file_time"),
-                                                    F.count(F.lit(1)).alias("lines"))
-                 .select("source_file", "file_time", F.lit(run_id).alias("run_id"), "lines"))
+                                                    F.count(F.lit(1)).alias("lines"),
+                                                    F.max(accepted_date).alias("max_date_id"))
+                 .select("source_file", "file_time", F.lit(run_id).alias("run_id"), "lines",
+                         "max_date_id"))
         seen = Observation(f"files_{run_id}")
         files_location = self.store.write(files.observe(seen, F.count(F.lit(1)).alias("n")),
                                           "loaded_files", part, commit=False)
@@ -203,7 +218,7 @@ class Warehouse:
             row = self.store.read("pending").first()
             if row is not None and row["lo"] == lo:
                 return BatchWindow(lo, row["hi"])
-        hi = mark_ops.upper_bound(self.staging())
+        hi = self.loaded_files().agg(F.max("max_date_id")).first()[0]
         window = BatchWindow(lo, hi)
         if hi is not None and (lo is None or hi > lo):
             pending = self.spark.createDataFrame([(lo, hi)], "lo string, hi string")
@@ -212,7 +227,7 @@ class Warehouse:
 
     def extract(self, window: BatchWindow) -> int:
         """Write the bronze part of ``window``; returns its row count."""
-        batch = mark_ops.in_window(self.staging(), window.lo, window.hi)
+        batch = mark_ops.in_window(self.staging_past(window.lo), window.lo, window.hi)
         seen = Observation(f"bronze_{uuid.uuid4().hex[:8]}")
         location = self.store.write(batch.observe(seen, F.count(F.lit(1)).alias("n")), "bronze",
                                     window.part, commit=False)
