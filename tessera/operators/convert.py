@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.csv_fields import drop_trailing_cr, split_doubled_quote
 
-__all__ = ["drop_trailing_cr"]
-
 # Declared registry type -> Spark type of the converted column.
 DECLARED_TYPES = {"integer": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
 # Integer numeral: optional minus, digits.

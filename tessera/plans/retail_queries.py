@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.csv_fields import drop_trailing_cr
 from tessera.operators import convert as conv
 from tessera.plans import converter
 from tessera.session import new_work_folder
@@ -147,7 +148,7 @@ def retail_orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 def retail_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines, _ = _inputs(spark, folder)
     data = (lines.where(F.col("file_name").startswith(conv.DATA_FILE_PREFIX))
-            .select("dataset", "file_name", conv.drop_trailing_cr(F.col("line")).alias("line")))
+            .select("dataset", "file_name", drop_trailing_cr(F.col("line")).alias("line")))
     return (data.groupBy("dataset", "line")
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"))
             .where(F.col("copies") > 1))

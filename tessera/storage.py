@@ -17,7 +17,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 WHOLE_TABLE = "all"
@@ -114,11 +113,3 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*locations)
 
-
-def count_rows_by(df: DataFrame, column: str) -> dict:
-    """Row counts per value of a low-cardinality column, brought to the driver."""
-    return {r[0]: r[1] for r in df.groupBy(column).count().collect()}
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from tessera.operators import dimensions as dims
 from tessera.operators.dimensions import BRANCH, DEALER
 from tessera.operators.keys import assign_dense_keys
