@@ -129,7 +129,7 @@ def _extract_once(spark: SparkSession, folder: str, purpose: str) -> tuple[Wareh
     wh.load_staging(_feed(spark, folder))
     window = wh.plan_window()
     if window.hi is not None and (window.lo is None or window.hi > window.lo):
-        if wh.extract(window):
+        if wh.extract(window)[0]:
             wh.advance_mark(window)
     return wh, window
 

@@ -7,7 +7,6 @@ Layout below the warehouse folder (every table is tracked by ``tessera.storage.T
                    is pushed into the Parquet scan).
 * ``loaded_files`` one part per load run; the files the run staged. Later runs skip them.
 * ``state``        the high-water marks, one part per extract (plus the seeded history).
-* ``pending``      the window an unfinished extract fixed, so a retry reuses its upper bound.
 * ``bronze``, ``silver``, ``factsales``  one part per extract window, named by its lower bound;
                    a retry or a backfill of the same window replaces that part.
 * ``dim_*``        one part, replaced by each load.
@@ -211,41 +210,46 @@ class Warehouse:
 
     # ---------------------------------------------------------------------------- extract
     def plan_window(self) -> BatchWindow:
-        """The next extract window ``(mark, hi]``; an unfinished extract's window is reused so
-        a retry sees the same upper bound."""
+        """The next extract window ``(mark, hi]``. If an earlier attempt already committed the
+        bronze part of this window (it stopped before moving the mark), its upper bound is
+        reused, so a retry extracts exactly the same rows."""
         lo = mark_ops.current_mark(self.marks())
-        if self.store.exists("pending"):
-            row = self.store.read("pending").first()
-            if row is not None and row["lo"] == lo:
-                return BatchWindow(lo, row["hi"])
-        hi = self.loaded_files().agg(F.max("max_date_id")).first()[0]
-        window = BatchWindow(lo, hi)
-        if hi is not None and (lo is None or hi > lo):
-            pending = self.spark.createDataFrame([(lo, hi)], "lo string, hi string")
-            self.store.write(pending, "pending")
+        window = BatchWindow(lo, None)
+        if window.part in self.store.part_names("bronze"):
+            window.hi = self.bronze([window.part]).agg(F.max("Date_ID")).first()[0]
+        else:
+            window.hi = self.loaded_files().agg(F.max("max_date_id")).first()[0]
         return window
 
-    def extract(self, window: BatchWindow) -> int:
-        """Write the bronze part of ``window``; returns its row count."""
+    def extract(self, window: BatchWindow, commit: bool = True) -> tuple[int, str | None]:
+        """Write the bronze part of ``window``; returns its row count and folder (None when
+        empty). With ``commit`` the part becomes visible at once."""
         batch = mark_ops.in_window(self.staging_past(window.lo), window.lo, window.hi)
         seen = Observation(f"bronze_{uuid.uuid4().hex[:8]}")
         location = self.store.write(batch.observe(seen, F.count(F.lit(1)).alias("n")), "bronze",
                                     window.part, commit=False)
         n = seen.get["n"]
-        if n:
+        if not n:
+            return 0, None
+        if commit:
             self.store.commit([("bronze", window.part, location)])
-        return n
+        return n, location
 
     def advance_mark(self, window: BatchWindow) -> None:
-        """Append the window's upper bound to the mark history and clear the pending window."""
+        """Append the window's upper bound to the mark history."""
         now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
         row = self.spark.createDataFrame([(window.hi, now)], STATE_DDL)
         location = self.store.write(row, "state", f"mark={window.hi}", commit=False)
-        self.store.commit([("state", f"mark={window.hi}", location), ("pending", WHOLE_TABLE, None)])
+        self.store.commit([("state", f"mark={window.hi}", location)])
 
     # ----------------------------------------------------------------- silver and gold
-    def write_silver(self, window: BatchWindow) -> None:
-        self.store.write(enrich(self.bronze([window.part])), "silver", window.part)
+    def write_silver(self, window: BatchWindow, bronze_location: str | None = None,
+                     commit: bool = True) -> str:
+        """Enrich the window's bronze rows into its silver part (read from ``bronze_location``
+        when bronze is not committed yet)."""
+        bronze = (self.bronze([window.part]) if bronze_location is None else
+                  self.spark.read.schema(schema_of(STAGING_DDL)).parquet(bronze_location))
+        return self.store.write(enrich(bronze), "silver", window.part, commit=commit)
 
     def load_dimensions(self, window: BatchWindow) -> None:
         """Upsert each dimension from the window's silver rows (a build when empty)."""
@@ -311,10 +315,12 @@ class Warehouse:
     def load_window(self, window: BatchWindow, fact_mode: str = "build",
                     stop_after: str | None = None) -> int:
         """Bronze, silver, dimensions and fact for one window; returns the batch size."""
-        n = self.extract(window)
+        n, bronze_location = self.extract(window, commit=False)
         if n == 0:
             return 0
-        self.write_silver(window)
+        silver_location = self.write_silver(window, bronze_location, commit=False)
+        self.store.commit([("bronze", window.part, bronze_location),
+                           ("silver", window.part, silver_location)])
         self.load_dimensions(window)
         if stop_after == "dimensions":
             raise RefreshStopped("stopped after the dimensions were written")
@@ -336,11 +342,8 @@ class Warehouse:
         self.load_staging(landed)
         window = self.plan_window()
         if window.hi is not None and (window.lo is None or window.hi > window.lo):
-            n = self.load_window(window, "build", stop_after)
-            if n:
+            if self.load_window(window, "build", stop_after):
                 self.advance_mark(window)
-            else:
-                self.store.commit([("pending", WHOLE_TABLE, None)])
         if mode == "full" and self.store.exists("silver"):
             self.full_rebuild()
         return self.report()
