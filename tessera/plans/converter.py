@@ -1,8 +1,14 @@
 """Converter runs: one dataset, or every dataset with a status per dataset.
 
-Output layout below the target folder: ``<dataset>/source_file=<part file>/`` holds the JSON
-Lines of that input file, and ``_rejects/<dataset>/`` the rejected lines with their reason
-(Spark readers skip folders starting with ``_``, so rejects never mix with the data).
+Output layout below the target folder: ``dataset=<name>/source_file=<part file>/`` holds the
+JSON Lines of that input file, and ``_rejects/dataset=<name>/`` the rejected lines with their
+reason (Spark readers skip folders starting with ``_``, so rejects never mix with the data).
+
+``convert_all`` converts every dataset in one pass: each dataset's rows become JSON text with
+the built-in ``to_json`` (null fields kept), the datasets are unioned and written by one job
+partitioned by dataset and source file, and the rejects by a second one; row counts per
+dataset are observed while writing. If that job fails, each dataset is converted by its own
+job, so one dataset's failure cannot stop the others.
 """
 
 from __future__ import annotations
@@ -28,11 +34,39 @@ class DatasetResult:
 
 
 def dataset_folder(target: str, dataset: str) -> str:
-    return f"{target.rstrip('/')}/{dataset}"
+    return f"{target.rstrip('/')}/dataset={dataset}"
 
 
 def rejects_folder(target: str, dataset: str) -> str:
-    return f"{target.rstrip('/')}/_rejects/{dataset}"
+    return f"{target.rstrip('/')}/_rejects/dataset={dataset}"
+
+
+def _json_text(rows: DataFrame, columns: list[conv.RegistryColumn], dataset: str) -> DataFrame:
+    record = F.to_json(F.struct(*[F.col(c.name) for c in columns]), {"ignoreNullFields": "false"})
+    return rows.select(F.lit(dataset).alias("dataset"), "source_file", record.alias("value"))
+
+
+def _convert_together(lines: DataFrame, columns: dict[str, list[conv.RegistryColumn]],
+                      names: list[str], target: str,
+                      types: dict[str, dict[str, str]]) -> list[DatasetResult]:
+    """All datasets in one write job for rows and one for rejects."""
+    good, bad = None, None
+    for name in names:
+        parsed = conv.parse_dataset(lines.where(F.col("dataset") == F.lit(name)), columns[name],
+                                    types.get(name))
+        g = _json_text(conv.converted(parsed, columns[name]), columns[name], name)
+        b = conv.rejected(parsed)
+        good = g if good is None else good.unionByName(g)
+        bad = b if bad is None else bad.unionByName(b)
+    per_dataset = [F.count(F.when(F.col("dataset") == F.lit(n), F.lit(1))).alias(f"n{i}")
+                   for i, n in enumerate(names)]
+    written, rejected = Observation("written_all"), Observation("rejected_all")
+    (good.observe(written, *per_dataset).write.mode("errorifexists")
+     .partitionBy("dataset", "source_file").text(target.rstrip("/")))
+    (bad.observe(rejected, *per_dataset).write.mode("errorifexists")
+     .option("ignoreNullFields", "false").partitionBy("dataset").json(f"{target.rstrip('/')}/_rejects"))
+    return [DatasetResult(n, "converted", written.get[f"n{i}"], rejected.get[f"n{i}"])
+            for i, n in enumerate(names)]
 
 
 def convert_dataset(lines: DataFrame, columns: list[conv.RegistryColumn], dataset: str,
@@ -42,7 +76,7 @@ def convert_dataset(lines: DataFrame, columns: list[conv.RegistryColumn], datase
     parsed = conv.parse_dataset(lines.where(F.col("dataset") == F.lit(dataset)), columns, types)
     written_obs, rejected_obs = Observation(f"written_{dataset}"), Observation(f"rejected_{dataset}")
     good = conv.converted(parsed, columns).observe(written_obs, F.count(F.lit(1)).alias("n"))
-    bad = conv.rejected(parsed).observe(rejected_obs, F.count(F.lit(1)).alias("n"))
+    bad = conv.rejected(parsed).drop("dataset").observe(rejected_obs, F.count(F.lit(1)).alias("n"))
     conv.write_json_lines(good, dataset_folder(target, dataset))
     bad.write.mode("errorifexists").option("ignoreNullFields", "false").json(
         rejects_folder(target, dataset))
@@ -63,18 +97,27 @@ def convert_all(spark: SparkSession, lines: DataFrame, registry: DataFrame, targ
     with_files = {r[0] for r in conv.data_lines(lines).select("dataset").distinct().collect()}
     seen = {r[0] for r in lines.select("dataset").distinct().collect()} | set(columns)
     names = sorted(seen) if not datasets else list(datasets)
-    results = []
+    results = {}
     for name in names:
         if name not in columns:
-            results.append(DatasetResult(name, "unknown_dataset"))
+            results[name] = DatasetResult(name, "unknown_dataset")
         elif name not in with_files:
-            results.append(DatasetResult(name, "no_part_files"))
-        else:
-            try:
-                results.append(convert_dataset(lines, columns[name], name, target,
-                                               (types or {}).get(name)))
-            except Exception as exc:
-                results.append(DatasetResult(name, "failed", error=str(exc)[:500]))
+            results[name] = DatasetResult(name, "no_part_files")
+    runnable = [n for n in names if n not in results]
+    if runnable:
+        try:
+            for r in _convert_together(lines, columns, runnable, target, types or {}):
+                results[r.dataset] = r
+        except Exception:
+            # Find and isolate the failing dataset: one job per dataset, into fresh folders.
+            target = f"{target.rstrip('/')}/by_dataset"
+            for name in runnable:
+                try:
+                    results[name] = convert_dataset(lines, columns[name], name, target,
+                                                    (types or {}).get(name))
+                except Exception as exc:
+                    results[name] = DatasetResult(name, "failed", error=str(exc)[:500])
+    results = [results[n] for n in names]
     rows = [(r.dataset, r.status, r.rows_written, r.rows_rejected, r.error) for r in results]
     return spark.createDataFrame(rows, STATUS_DDL)
 
@@ -88,4 +131,6 @@ def read_converted(spark: SparkSession, target: str, dataset: str,
 
 
 def read_rejects(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(REJECT_DDL).json(f"{target.rstrip('/')}/_rejects/*")
+    """Rejected lines of every dataset (the dataset comes from the folder name)."""
+    df = spark.read.schema(REJECT_DDL).json(f"{target.rstrip('/')}/_rejects")
+    return df.select("dataset", "file_name", "line_no", "reason", "line")

@@ -104,12 +104,8 @@ def convert_dataset_inferred(spark: SparkSession, folder: str) -> DataFrame:
         types.setdefault(r.dataset, {})[r.column_name] = r.inferred_type
     target = new_work_folder(spark, "convert-inferred")
     converter.convert_all(spark, lines, registry, target, types=types)
-    written = spark.read.text(f"{target}/*/source_file=*/")
-    path = F.col("_metadata.file_path")
-    return written.select(
-        F.regexp_extract(path, r"/([^/]+)/source_file=[^/]+/[^/]+$", 1).alias("dataset"),
-        F.regexp_extract(path, r"/source_file=([^/]+)/[^/]+$", 1).alias("source_file"),
-        F.col("value").alias("record"))
+    written = spark.read.text(target)
+    return written.select("dataset", "source_file", F.col("value").alias("record"))
 
 
 def _converted_rows(lines: DataFrame, columns: dict, dataset: str) -> DataFrame:

@@ -74,16 +74,16 @@ def test_convert_all_reports_each_dataset_and_writes_json_lines(spark):
     assert status == {"items": ("converted", 2, 4), "empty_ds": ("no_part_files", None, None),
                       "unknown_ds": ("unknown_dataset", None, None)}
     local = target[len("file:"):] if target.startswith("file:") else target
-    folders = sorted(os.listdir(os.path.join(local, "items")))
+    folders = sorted(os.listdir(os.path.join(local, "dataset=items")))
     assert [f for f in folders if f.startswith("source_file=")] == [
         "source_file=part-00000", "source_file=part-00001"]
-    assert not os.path.exists(os.path.join(local, "unknown_ds"))
+    assert not os.path.exists(os.path.join(local, "dataset=unknown_ds"))
     text = []
     for f in folders:
         if f.startswith("source_file="):
-            for name in os.listdir(os.path.join(local, "items", f)):
-                if name.endswith(".json"):
-                    text += open(os.path.join(local, "items", f, name)).read().splitlines()
+            for name in os.listdir(os.path.join(local, "dataset=items", f)):
+                if name.startswith("part-"):
+                    text += open(os.path.join(local, "dataset=items", f, name)).read().splitlines()
     records = [json.loads(t) for t in text]
     assert {"item_id": 3, "item_name": "é ", "item_price": 4.25, "item_date": None} in records
     rejects = converter.read_rejects(spark, target)
@@ -109,3 +109,26 @@ def test_part_files_and_registry_read_from_folders(spark, tmp_path):
     parsed = conv.parse_dataset(lines, cols)
     assert sorted(tuple(r) for r in conv.converted(parsed, cols).collect()) == [
         (1, "a", "part-00000"), (2, "b, c", "part-00000")]
+
+
+def test_one_failing_dataset_does_not_stop_the_others(spark, monkeypatch):
+    lines, registry = _inputs(spark)
+    more = spark.createDataFrame([(9, "empty_ds", "part-00000", 1, "5")], LINES_DDL)
+    real = converter.convert_dataset
+
+    def fail_together(*args, **kwargs):
+        raise RuntimeError("made-up failure of the combined job")
+
+    def flaky(lines_, columns, dataset, target, types=None):
+        if dataset == "empty_ds":
+            raise RuntimeError("made-up failure of one dataset")
+        return real(lines_, columns, dataset, target, types)
+
+    monkeypatch.setattr(converter, "_convert_together", fail_together)
+    monkeypatch.setattr(converter, "convert_dataset", flaky)
+    status = {r.dataset: (r.status, r.rows_written)
+              for r in converter.convert_all(spark, lines.unionByName(more), registry,
+                                             new_work_folder(spark, "convert-fail")).collect()}
+    assert status["items"] == ("converted", 2)
+    assert status["empty_ds"][0] == "failed"
+    assert status["unknown_ds"][0] == "unknown_dataset"
