@@ -348,3 +348,27 @@ def approx_top_models_by_units(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_marks(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STATE_DDL)
+
+
+def warehouse_load_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Members per dimension after one load of everything and after two loads split at the
+    mark, and how many business keys both hold: equal numbers prove the incremental path
+    neither loses nor duplicates members."""
+    one = first_load(spark, folder, "agreement-one")
+    two, _ = two_loads(spark, folder, "agreement-two")
+    frames = []
+    for spec in ALL_DIMENSIONS:
+        a = one.dimension(spec).select(spec.business_key)
+        b = two.dimension(spec).select(spec.business_key)
+        counts = (a.select(F.lit(1).alias("in_one"), spec.business_key)
+                  .join(b.select(F.lit(1).alias("in_two"), spec.business_key),
+                        spec.business_key, "full_outer")
+                  .agg(F.count("in_one").alias("one_load"), F.count("in_two").alias("two_loads"),
+                       F.count(F.when(F.col("in_one").isNotNull() & F.col("in_two").isNotNull(),
+                                      F.lit(1))).alias("shared")))
+        frames.append(counts.select(F.lit(DIMENSION_NAMES[spec]).alias("dimension"),
+                                    "one_load", "two_loads", "shared"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
