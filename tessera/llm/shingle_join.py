@@ -1,11 +1,11 @@
 """Near-duplicate documents by an exact Jaccard join on word shingles, cut along a global order.
 
-All shingles have one global order: those that are frequent in the corpus last, the others by
-hash. A document pair that reaches the threshold shares at least one of the first few shingles
-of both (the prefix), so rare shingles bring candidates together and a passage that thousands of
-documents share does not. Inside a group of candidates the global order is cut into fragments;
-each fragment's overlaps are counted separately, as a product of small 0/1 matrices, and summed
-per pair.
+All shingles have one global order, that of their hashes, and the order is cut into fragments.
+Sets that reach the threshold differ in few shingles, and with more fragments than that, at least
+one fragment holds the same shingles in both. So documents become candidates by equal fragments,
+which a passage that thousands of documents share does not make equal. Inside a group of
+candidates the shingles they share are cut into fragments again; each fragment's overlaps are
+counted separately, as a product of small 0/1 matrices, and summed per pair.
 
 Documents with equal shingle sets are joined once, through one representative. A representative
 that is linked to its group's first member is compared only with members that are not, so a
@@ -24,17 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.text_words import sequence_code, shingle_sets
+from tessera.llm.text_words import mix, sequence_code, shingle_sets
 from tessera.session import new_work_folder
 
-#: Shingles that are placed last in the global order, most frequent ones at the very end.
-FREQUENT_SHINGLES = 50_000
-#: A shingle counts as frequent in a batch of documents if this many of them hold it.
-FREQUENT_IN_BATCH = 5
 #: Members of a group that one task compares with as many others.
 BLOCK = 512
-#: Shingles in one fragment of the global order.
+#: Shared shingles in one fragment when overlaps are counted.
 FRAGMENT = 4096
+#: Tables of up to so many rows of two numbers are sent to every executor.
+BROADCAST_ROWS = 2_000_000
+#: Set sizes are classed so that sets of one class get equally many fragments.
+_CLASSES = np.unique(np.floor(1.5 ** np.arange(80)).astype(np.int64))
 
 
 def _linked(overlap, size_a, size_b, percent):
@@ -42,49 +42,53 @@ def _linked(overlap, size_a, size_b, percent):
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
-def _frequent(documents: DataFrame, shingle: int) -> DataFrame:
-    """The shingles held by most documents, at most ``FREQUENT_SHINGLES`` rows."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), shingle))
-            codes, n = np.unique(np.concatenate(sets), return_counts=True) if sets else ([], [])
-            often = np.asarray(n) >= FREQUENT_IN_BATCH
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.asarray(codes, np.uint64)[often].view(np.int64)), pa.array(np.asarray(n, np.int64)[often])],
-                names=["code", "n"])
+def _differences(total: int, percent: int) -> int:
+    """Shingles in which two sets of ``total`` shingles together can differ and still be linked."""
+    return total * (100 - percent) // (100 + percent)
 
-    counted = documents.select("text").mapInArrow(count, "code long, n long")
-    return (counted.groupBy("code").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "code").limit(FREQUENT_SHINGLES))
 
+def fragment_codes(codes: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the non-empty fragments of a sorted set, for every size class of a larger set that
+    it could be linked with.
 
-def shingle_profiles(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a hash of the whole set, and the set's prefix in global order."""
-    frequent = _frequent(documents, shingle).toPandas()  # bounded by FREQUENT_SHINGLES
-    frequent = frequent.sort_values(["n", "code"])
-    late = frequent["code"].to_numpy(np.int64).view(np.uint64)
-    by_code = np.argsort(late)
-    known, places = late[by_code], by_code.astype(np.int64)
+    There are a few more fragments than possible differences, because some can be empty: that
+    too few are filled happens to less than one set in ten thousand, all of a few shingles.
+    """
+    n, found = len(codes), [np.zeros(0, np.uint64)]
+    largest = 100 * n // percent
+    if _differences(n + largest, percent) == 0:
+        return found[0]  # only an equal set can be linked
+    low, high = np.searchsorted(_CLASSES, [n, largest], side="right")
+    for size_class in range(low, high + 1):
+        fragments = int(1.05 * _differences(2 * int(_CLASSES[size_class] - 1), percent)) + 9
+        place = ((codes >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+        with np.errstate(over="ignore"):
+            found.append(mix(np.add.reduceat(codes, first) + mix(place[first] + np.uint64(size_class << 40))))
+    return np.concatenate(found)
 
+
+def shingle_profiles(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, a hash of the whole set, and hashes of its fragments."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, wholes, prefixes = [], [], []
+            sizes, wholes, fragments = [], [], []
             for codes in shingle_sets(batch.column("text"), shingle):
-                n = len(codes)
-                sizes.append(n)
-                wholes.append(int(sequence_code(codes[None, :]).view(np.int64)[0]) if n else None)
-                if len(known) and n:
-                    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-                    codes = codes[np.argsort(np.where(known[at] == codes, places[at], -1), kind="stable")]
-                kept = n - -(-percent * n // 100) + 1 if n else 0
-                prefixes.append(codes[:kept].view(np.int64))
+                sizes.append(len(codes))
+                wholes.append(int(sequence_code(codes[None, :]).view(np.int64)[0]) if len(codes) else None)
+                fragments.append(fragment_codes(codes, percent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(wholes, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "whole", "prefix"])
+                 pa.array(fragments, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "whole", "fragments"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        profile, "doc_id long, n_shingles long, whole long, prefix array<long>")
+        profile, "doc_id long, n_shingles long, whole long, fragments array<long>")
+
+
+def _sent_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, a stored table of two numbers a row, marked for broadcast if it is small."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def _spanning(linked: np.ndarray) -> np.ndarray:
@@ -134,21 +138,20 @@ def shingle_components(documents: DataFrame, shingle: int = 5, percent: int = 80
     profiles = spark.read.parquet(f"{folder}/profiles")
 
     same = ["n_shingles", "whole"]
-    profiles_with_words = profiles.where("n_shingles > 0")
-    first = profiles_with_words.groupBy(*same).agg(F.min("doc_id").alias("first"))
-    first.write.parquet(f"{folder}/first")
-    first = spark.read.parquet(f"{folder}/first")
-    copies = (profiles_with_words.select("doc_id", *same).join(first, same)
-              .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a > b"))
-
-    # Documents that share a prefix shingle, linked to the first of them.
-    representatives = profiles_with_words.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    rare = representatives.select("doc_id", F.explode("prefix").alias("code")).persist()
-    shared = rare.groupBy("code").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    candidates = (rare.join(shared, "code").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
+    with_words = profiles.where("n_shingles > 0").select("doc_id", *same)
+    first = with_words.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    (with_words.join(first, same).where("doc_id > first")
+     .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).write.parquet(f"{folder}/copies"))
+    copies = spark.read.parquet(f"{folder}/copies")
+
+    # Documents with an equal fragment, linked to the first of them; copies stay out.
+    fragments = (profiles.join(_sent_if_small(copies), F.col("doc_id") == F.col("a"), "left_anti")
+                 .select("doc_id", F.explode("fragments").alias("code")))
+    shared = fragments.groupBy("code").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    candidates = (fragments.join(shared, "code").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
                   .where("a > b").distinct())
-    groups = connected_components(candidates)
-    rare.unpersist()
+    connected_components(candidates).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
     links = copies.unionByName(_links(documents, groups, shingle, percent, folder))
     found = connected_components(links)
     return (profiles.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left")
@@ -166,7 +169,7 @@ def _links(documents: DataFrame, groups: DataFrame, shingle: int, percent: int,
                 [batch.column("doc_id"), batch.column("component"), pa.array(values, pa.list_(pa.int64()))],
                 names=["doc_id", "component", "codes"])
 
-    (documents.join(groups, F.col("doc_id") == F.col("node")).select("doc_id", "component", "text")
+    (documents.join(_sent_if_small(groups), F.col("doc_id") == F.col("node")).select("doc_id", "component", "text")
      .mapInArrow(sets, "doc_id long, component long, codes array<long>")
      .write.parquet(f"{folder}/sets"))
     members = spark.read.parquet(f"{folder}/sets")

@@ -16,7 +16,7 @@ import pyarrow as pa
 PIECE_BYTES = 2_000_000
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """The splitmix64 finaliser: every input bit reaches every output bit."""
     with np.errstate(over="ignore"):
         x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -24,7 +24,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 _ALL = np.arange(256)
@@ -99,7 +99,7 @@ def words_of(texts: Texts, word_bytes: np.ndarray, lower: bool = True) -> Words:
     place = np.arange(len(data)) - np.repeat(first, lengths)
     with np.errstate(over="ignore"):
         powers = np.cumprod(np.full(int(lengths.max()), _STEP))
-        code = _mix(np.add.reduceat(codes * powers[place], first))
+        code = mix(np.add.reduceat(codes * powers[place], first))
     return Words(np.searchsorted(texts.offsets, starts, side="right") - 1, starts, ends, code)
 
 
@@ -113,7 +113,7 @@ def sequence_code(codes: np.ndarray) -> np.ndarray:
     """Hash of each row of a two-dimensional array of word hashes, order counting."""
     with np.errstate(over="ignore"):
         powers = np.cumprod(np.full(codes.shape[1], _STEP))
-        return _mix((codes * powers).sum(axis=1, dtype=np.uint64) + np.uint64(codes.shape[1]))
+        return mix((codes * powers).sum(axis=1, dtype=np.uint64) + np.uint64(codes.shape[1]))
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
