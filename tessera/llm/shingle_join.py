@@ -147,7 +147,10 @@ def shingle_components(documents: DataFrame, shingle: int = 5, percent: int = 80
     # Documents with an equal fragment, linked to the first of them; copies stay out.
     fragments = (profiles.join(_sent_if_small(copies), F.col("doc_id") == F.col("a"), "left_anti")
                  .select("doc_id", F.explode("fragments").alias("code")))
-    shared = fragments.groupBy("code").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join deals out both sides anew and can split a frequent fragment.
+    (fragments.groupBy("code").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+     .select("code", "least").write.parquet(f"{folder}/shared"))
+    shared = spark.read.parquet(f"{folder}/shared")
     candidates = (fragments.join(shared, "code").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
                   .where("a > b").distinct())
     connected_components(candidates).write.parquet(f"{folder}/groups")
