@@ -2,8 +2,9 @@
 
 All shingles have one global order, that of their hashes, and the order is cut into fragments.
 Sets that reach the threshold differ in few shingles, and with more fragments than that, at least
-one fragment holds the same shingles in both. So documents become candidates by equal fragments,
-which a passage that thousands of documents share does not make equal. Inside a group of
+one fragment holds the same shingles in both. So documents become candidates by equal fragments.
+A fragment that holds nothing but shingles of widely shared passages makes no candidates, unless
+a document has too few others. Inside a group of
 candidates the shingles they share are cut into fragments again; each fragment's overlaps are
 counted separately, as a product of small 0/1 matrices, and summed per pair.
 
@@ -33,6 +34,9 @@ BLOCK = 512
 FRAGMENT = 4096
 #: Tables of up to so many rows of two numbers are sent to every executor.
 BROADCAST_ROWS = 2_000_000
+#: A shingle is frequent if at least one in so many documents holds it. There are at most this many
+#: times the shingles of an average document.
+FREQUENT = 1000
 #: Set sizes are classed so that sets of one class get equally many fragments.
 _CLASSES = np.unique(np.floor(1.5 ** np.arange(80)).astype(np.int64))
 
@@ -47,9 +51,29 @@ def _differences(total: int, percent: int) -> int:
     return total * (100 - percent) // (100 + percent)
 
 
-def fragment_codes(codes: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the non-empty fragments of a sorted set, for every size class of a larger set that
-    it could be linked with.
+def _frequent(documents: DataFrame, shingle: int) -> np.ndarray:
+    """Sorted hashes of the frequent shingles, counted over all documents. A batch reports those
+    that it holds at least twice and at half the rate looked for."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), shingle)]
+            codes, n = np.unique(np.concatenate(sets), return_counts=True)
+            often = n >= max(2, len(batch) // (2 * FREQUENT))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(codes[often].view(np.int64), 0)), pa.array(np.append(n[often], 0)),
+                 pa.array([0] * often.sum() + [len(batch)], pa.int64())], names=["code", "n", "documents"])
+
+    counted = documents.select("text").mapInArrow(count, "code long, n long, documents long")
+    counted = counted.groupBy("code").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")).persist()
+    least = max(5, (counted.agg(F.sum("documents")).first()[0] or 0) // FREQUENT)
+    found = counted.where(F.col("n") >= least).select("code").toArrow().column("code").to_numpy()
+    counted.unpersist()
+    return np.sort(found.view(np.uint64))
+
+
+def fragment_codes(codes: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """Hashes of the fragments of a sorted set, for every size class of a larger set that it could
+    be linked with. Fragments of ``frequent`` shingles alone are left out if enough others remain.
 
     There are a few more fragments than possible differences, because some can be empty: that
     too few are filled happens to less than one set in ten thousand, all of a few shingles.
@@ -58,25 +82,33 @@ def fragment_codes(codes: np.ndarray, percent: int) -> np.ndarray:
     largest = 100 * n // percent
     if _differences(n + largest, percent) == 0:
         return found[0]  # only an equal set can be linked
+    rare = (frequent[np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)] != codes
+            if len(frequent) else np.ones(n, bool))
     low, high = np.searchsorted(_CLASSES, [n, largest], side="right")
     for size_class in range(low, high + 1):
-        fragments = int(1.05 * _differences(2 * int(_CLASSES[size_class] - 1), percent)) + 9
+        most = _differences(2 * int(_CLASSES[size_class] - 1), percent)
+        fragments = int(1.05 * most) + 9
         place = ((codes >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         with np.errstate(over="ignore"):
-            found.append(mix(np.add.reduceat(codes, first) + mix(place[first] + np.uint64(size_class << 40))))
+            own = mix(np.add.reduceat(codes, first) + mix(place[first] + np.uint64(size_class << 40)))
+        telling = np.logical_or.reduceat(rare, first)
+        # More than can differ: one of them is equal in any set that this one is linked with.
+        found.append(own[telling] if telling.sum() > most else own)
     return np.concatenate(found)
 
 
 def shingle_profiles(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a hash of the whole set, and hashes of its fragments."""
+    frequent = _frequent(documents, shingle)
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, wholes, fragments = [], [], []
             for codes in shingle_sets(batch.column("text"), shingle):
                 sizes.append(len(codes))
                 wholes.append(int(sequence_code(codes[None, :]).view(np.int64)[0]) if len(codes) else None)
-                fragments.append(fragment_codes(codes, percent).view(np.int64))
+                fragments.append(fragment_codes(codes, percent, frequent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(wholes, pa.int64()),
                  pa.array(fragments, pa.list_(pa.int64()))],
