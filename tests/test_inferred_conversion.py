@@ -6,7 +6,7 @@ import csv
 import json
 from collections import Counter
 
-from conftest import data_dir
+from row_compare import data_dir
 from tessera.plans.retail_queries import convert_dataset_inferred
 from tessera.sources.tables import read_table
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from row_compare import data_dir
 from tessera.operators.marks import current_mark_row
 from tessera.plans.sales_queries import mark_advance, sales_staging_load
 from tessera.sources.tables import read_table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duckdb_result
+from row_compare import assert_same_rows, data_dir, duckdb_result
 from tessera.plans import expected_sql, retail_queries, sales_queries
 
 SCALE = "sf0.01"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from row_compare import data_dir
 from tessera.operators import sketches
 from tessera.operators.sketches import _misra_gries_reduce
 from tessera.plans.sales_queries import silver_rows
