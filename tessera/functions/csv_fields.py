@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field per match, each with the comma before it (the line gets a leading comma), so no
-# match is empty: a quoted run with doubled inner quotes, or anything up to the next comma.
-_DOUBLED_QUOTE_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# match is empty: a quoted run with doubled inner quotes that ends the field, or else anything up
+# to the next comma, kept as it is. Possessive runs keep long fields off the regex stack.
+_DOUBLED_QUOTE_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 # The same with backslash escapes inside quotes.
-_BACKSLASH_FIELD = r',("(?:[^"\\]|\\.)*"|[^,]*)'
+_BACKSLASH_FIELD = r'(?s),("[^"\\]*+(?:\\.[^"\\]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def _raw_fields(line: Column, pattern: str) -> Column:
@@ -26,11 +27,12 @@ def _is_quoted(f: Column) -> Column:
 
 
 def split_doubled_quote(line: Column) -> Column:
-    """Fields of a retail line: quotes removed, doubled quotes made single, empty fields null."""
+    """Fields of a retail line: quotes removed, doubled quotes made single; an empty field is null,
+    quoted or not."""
     def clean(f: Column) -> Column:
         inner = F.substring(f, F.lit(2), F.length(f) - 2)
         value = F.when(_is_quoted(f), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
-        return F.when(f == F.lit(""), F.lit(None).cast("string")).otherwise(value)
+        return F.nullif(value, F.lit(""))
     return F.transform(_raw_fields(line, _DOUBLED_QUOTE_FIELD), clean)
 
 
@@ -45,4 +47,4 @@ def split_backslash_escaped(line: Column) -> Column:
 
 
 def drop_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")

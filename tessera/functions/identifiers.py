@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A well-formed date label: DT followed by exactly five digits. Fixed width makes text order
 # equal time order, which the high-water mark relies on.
-DATE_ID_PATTERN = r"^DT[0-9]{5}$"
+DATE_ID_PATTERN = r"^DT[0-9]{5}\z"
 
 
 def is_well_formed_date_id(date_id: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A number as landed: optional spaces, optional sign, digits, optionally a point and more
 # digits, optional spaces. Group 1 is the whole part, which is the value truncated toward zero.
-NUMBER_TEXT = r"^ *([+-]?[0-9]+)(?:\.[0-9]+)? *$"
+NUMBER_TEXT = r"^ *([+-]?[0-9]+)(?:\.[0-9]+)? *\z"
 
 
 def parse_number(raw: Column, dtype: str) -> Column:

@@ -27,11 +27,14 @@ from tessera.functions.csv_fields import drop_trailing_cr, split_doubled_quote
 # Declared registry type -> Spark type of the converted column.
 DECLARED_TYPES = {"integer": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
 # Integer numeral: optional minus, digits.
-INTEGER_NUMERAL = r"^-?[0-9]+$"
+INTEGER_NUMERAL = r"^-?[0-9]+\z"
 # Decimal numeral: optional minus, digits with an optional fraction, or a bare fraction.
-DECIMAL_NUMERAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMERAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Timestamp text: yyyy-MM-dd HH:mm:ss with an optional fraction.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+# JSON Lines keep null fields and every digit of a timestamp's fraction.
+JSON_WRITING = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+JSON_READING = {"timestampNTZFormat": JSON_WRITING["timestampNTZFormat"]}
 DATA_FILE_PREFIX = "part-"
 
 
@@ -93,28 +96,34 @@ def typed_value(raw: Column, spark_type: str) -> Column:
     return raw
 
 
+def repeated_names(columns: list[RegistryColumn]) -> list[str]:
+    """Column names that a dataset uses more than once, in any case; such rows cannot be read back."""
+    names = [c.name.lower() for c in columns]
+    return sorted({n for n in names if names.count(n) > 1})
+
+
+def line_values(columns: list[RegistryColumn], types: dict[str, str] | None = None) -> tuple[Column, Column]:
+    """A struct of a dataset's typed columns from ``fields``, and the reason why the line cannot be
+    converted (null when it can). ``types`` overrides the Spark type per column name."""
+    typed, bad = [], F.lit(False)
+    for i, c in enumerate(columns):
+        raw = F.get("fields", F.lit(i))
+        value = typed_value(raw, (types or {}).get(c.name, c.spark_type))
+        typed.append(value.alias(c.name))
+        bad = bad | (raw.isNotNull() & value.isNull())
+    fits = F.size("fields") == F.lit(len(columns))
+    return F.struct(*typed), F.when(~fits, F.lit("field_count")).when(bad, F.lit("type"))
+
+
 def parse_dataset(lines: DataFrame, columns: list[RegistryColumn],
                   types: dict[str, str] | None = None) -> DataFrame:
     """Typed columns of one dataset's data lines, plus ``reason`` (null when converted).
 
     ``types`` overrides the Spark type per column name (for inferred conversion).
     """
-    n = len(columns)
-    rows = data_lines(lines)
-    typed, bad = [], []
-    for i, c in enumerate(columns):
-        raw = F.col("fields")[i]
-        t = (types or {}).get(c.name, c.spark_type)
-        value = typed_value(raw, t)
-        typed.append(value.alias(c.name))
-        bad.append(raw.isNotNull() & value.isNull())
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
-    count_ok = F.size("fields") == F.lit(n)
-    reason = F.when(~count_ok, F.lit("field_count")).when(any_bad, F.lit("type"))
-    return rows.select("dataset", "file_name", "line_no", "line",
-                       F.when(count_ok, F.struct(*typed)).alias("_v"), reason.alias("reason"))
+    values, reason = line_values(columns, types)
+    return data_lines(lines).select("dataset", "file_name", "line_no", "line",
+                                    values.alias("_v"), reason.alias("reason"))
 
 
 def converted(parsed: DataFrame, columns: list[RegistryColumn]) -> DataFrame:
@@ -137,8 +146,7 @@ def json_schema_ddl(columns: list[RegistryColumn], types: dict[str, str] | None
 
 def write_json_lines(rows: DataFrame, target: str) -> None:
     """JSON Lines with null fields written, one folder per source file."""
-    (rows.write.mode("errorifexists").partitionBy("source_file")
-     .option("ignoreNullFields", "false").json(target))
+    (rows.write.mode("errorifexists").partitionBy("source_file").options(**JSON_WRITING).json(target))
 
 
 def inferred_types(lines: DataFrame, registry: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ Output layout below the target folder: ``dataset=<name>/source_file=<part file>/
 JSON Lines of that input file, and ``_rejects/dataset=<name>/`` the rejected lines with their
 reason (Spark readers skip folders starting with ``_``, so rejects never mix with the data).
 
-``convert_all`` converts every dataset in one pass: each dataset's rows become JSON text with
-the built-in ``to_json`` (null fields kept), the datasets are unioned and written by one job
-partitioned by dataset and source file, and the rejects by a second one; row counts per
-dataset are observed while writing. If that job fails, each dataset is converted by its own
-job, so one dataset's failure cannot stop the others.
+``convert_all`` parses all datasets in one projection, where each line takes the columns of its own
+dataset and becomes JSON text with the built-in ``to_json`` (null fields kept). One job writes the
+rejects and one the rows, partitioned by dataset and source file; row counts per dataset are
+observed while writing. If a job fails, each dataset is converted by its own job into the same
+folders, so one dataset's failure cannot stop the others.
 """
 
 from __future__ import annotations
@@ -41,46 +41,56 @@ def rejects_folder(target: str, dataset: str) -> str:
     return f"{target.rstrip('/')}/_rejects/dataset={dataset}"
 
 
-def _json_text(rows: DataFrame, columns: list[conv.RegistryColumn], dataset: str) -> DataFrame:
-    record = F.to_json(F.struct(*[F.col(c.name) for c in columns]), {"ignoreNullFields": "false"})
-    return rows.select(F.lit(dataset).alias("dataset"), "source_file", record.alias("value"))
+def parse_together(lines: DataFrame, columns: dict[str, list[conv.RegistryColumn]], names: list[str],
+                   types: dict[str, dict[str, str]]) -> DataFrame:
+    """The data lines of all ``names`` in one projection: each line's ``reason`` (null when it can be
+    converted) and its JSON text as ``value``, by the columns of its own dataset."""
+    record, reason = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for name in names:
+        values, why = conv.line_values(columns[name], types.get(name))
+        here = F.col("dataset") == F.lit(name)
+        record = F.when(here, F.to_json(values, conv.JSON_WRITING)).otherwise(record)
+        reason = F.when(here, why).otherwise(reason)
+    rows = conv.data_lines(lines.where(F.col("dataset").isin(names)))
+    return rows.select("dataset", "file_name", "line_no", "line", reason.alias("reason"), record.alias("value"))
 
 
-def _convert_together(lines: DataFrame, columns: dict[str, list[conv.RegistryColumn]],
-                      names: list[str], target: str,
-                      types: dict[str, dict[str, str]]) -> list[DatasetResult]:
-    """All datasets in one write job for rows and one for rejects."""
-    good, bad = None, None
-    for name in names:
-        parsed = conv.parse_dataset(lines.where(F.col("dataset") == F.lit(name)), columns[name],
-                                    types.get(name))
-        g = _json_text(conv.converted(parsed, columns[name]), columns[name], name)
-        b = conv.rejected(parsed)
-        good = g if good is None else good.unionByName(g)
-        bad = b if bad is None else bad.unionByName(b)
-    per_dataset = [F.count(F.when(F.col("dataset") == F.lit(n), F.lit(1))).alias(f"n{i}")
-                   for i, n in enumerate(names)]
-    written, rejected = Observation("written_all"), Observation("rejected_all")
-    (good.observe(written, *per_dataset).write.mode("errorifexists")
-     .partitionBy("dataset", "source_file").text(target.rstrip("/")))
-    (bad.observe(rejected, *per_dataset).write.mode("errorifexists")
+def _observed(names: list[str]) -> list:
+    """A row count per dataset, for ``observe``."""
+    return [F.count(F.when(F.col("dataset") == F.lit(n), F.lit(1))).alias(f"n{i}") for i, n in enumerate(names)]
+
+
+def _write_rejects_together(parsed: DataFrame, names: list[str], target: str) -> dict[str, int]:
+    seen = Observation("rejected_all")
+    (conv.rejected(parsed).observe(seen, *_observed(names)).write.mode("errorifexists")
      .option("ignoreNullFields", "false").partitionBy("dataset").json(f"{target.rstrip('/')}/_rejects"))
-    return [DatasetResult(n, "converted", written.get[f"n{i}"], rejected.get[f"n{i}"])
-            for i, n in enumerate(names)]
+    return {n: seen.get[f"n{i}"] for i, n in enumerate(names)}
+
+
+def _write_rows_together(parsed: DataFrame, names: list[str], target: str) -> dict[str, int]:
+    """Only called after the rejects were written, which fails for a target that is in use."""
+    seen = Observation("written_all")
+    rows = parsed.where(F.col("reason").isNull()).select("dataset", F.col("file_name").alias("source_file"), "value")
+    (rows.observe(seen, *_observed(names)).write.mode("append")
+     .partitionBy("dataset", "source_file").text(target.rstrip("/")))
+    return {n: seen.get[f"n{i}"] for i, n in enumerate(names)}
 
 
 def convert_dataset(lines: DataFrame, columns: list[conv.RegistryColumn], dataset: str,
-                    target: str, types: dict[str, str] | None = None) -> DatasetResult:
+                    target: str, types: dict[str, str] | None = None,
+                    rejects_written: int | None = None) -> DatasetResult:
     """Convert one dataset's part files; rows written and rejected are counted while writing
-    (``observe``), so no extra pass is needed."""
+    (``observe``), so no extra pass is needed. ``rejects_written``: the number of rejects, if this
+    run has written them already."""
     parsed = conv.parse_dataset(lines.where(F.col("dataset") == F.lit(dataset)), columns, types)
     written_obs, rejected_obs = Observation(f"written_{dataset}"), Observation(f"rejected_{dataset}")
     good = conv.converted(parsed, columns).observe(written_obs, F.count(F.lit(1)).alias("n"))
     bad = conv.rejected(parsed).drop("dataset").observe(rejected_obs, F.count(F.lit(1)).alias("n"))
     conv.write_json_lines(good, dataset_folder(target, dataset))
-    bad.write.mode("errorifexists").option("ignoreNullFields", "false").json(
-        rejects_folder(target, dataset))
-    return DatasetResult(dataset, "converted", written_obs.get["n"], rejected_obs.get["n"])
+    if rejects_written is None:
+        bad.write.mode("errorifexists").option("ignoreNullFields", "false").json(rejects_folder(target, dataset))
+        rejects_written = rejected_obs.get["n"]
+    return DatasetResult(dataset, "converted", written_obs.get["n"], rejects_written)
 
 
 def convert_all(spark: SparkSession, lines: DataFrame, registry: DataFrame, target: str,
@@ -103,20 +113,24 @@ def convert_all(spark: SparkSession, lines: DataFrame, registry: DataFrame, targ
             results[name] = DatasetResult(name, "unknown_dataset")
         elif name not in with_files:
             results[name] = DatasetResult(name, "no_part_files")
+        elif repeated := conv.repeated_names(columns[name]):
+            results[name] = DatasetResult(name, "failed", error=f"the registry repeats columns {', '.join(repeated)}")
     runnable = [n for n in names if n not in results]
-    if runnable:
-        try:
-            for r in _convert_together(lines, columns, runnable, target, types or {}):
-                results[r.dataset] = r
-        except Exception:
-            # Find and isolate the failing dataset: one job per dataset, into fresh folders.
-            target = f"{target.rstrip('/')}/by_dataset"
-            for name in runnable:
-                try:
-                    results[name] = convert_dataset(lines, columns[name], name, target,
-                                                    (types or {}).get(name))
-                except Exception as exc:
-                    results[name] = DatasetResult(name, "failed", error=str(exc)[:500])
+    rejects: dict[str, int] = {}
+    try:
+        if runnable:
+            parsed = parse_together(lines, columns, runnable, types or {})
+            rejects = _write_rejects_together(parsed, runnable, target)
+            written = _write_rows_together(parsed, runnable, target)
+            results |= {n: DatasetResult(n, "converted", written[n], rejects[n]) for n in runnable}
+    except Exception:
+        # Find and isolate the failing dataset: one job per dataset, into the same folders.
+        for name in runnable:
+            try:
+                results[name] = convert_dataset(lines, columns[name], name, target,
+                                                (types or {}).get(name), rejects.get(name))
+            except Exception as exc:
+                results[name] = DatasetResult(name, "failed", error=str(exc))
     results = [results[n] for n in names]
     rows = [(r.dataset, r.status, r.rows_written, r.rows_rejected, r.error) for r in results]
     return spark.createDataFrame(rows, STATUS_DDL)
@@ -126,7 +140,7 @@ def read_converted(spark: SparkSession, target: str, dataset: str,
                    columns: list[conv.RegistryColumn],
                    types: dict[str, str] | None = None) -> DataFrame:
     """The JSON Lines of one converted dataset, typed, with ``source_file``."""
-    return spark.read.schema(conv.json_schema_ddl(columns, types)).json(
+    return spark.read.schema(conv.json_schema_ddl(columns, types)).options(**conv.JSON_READING).json(
         dataset_folder(target, dataset))
 
 

@@ -12,14 +12,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DATE_ID = re.compile(r"^DT[0-9]{5}$")
+_DATE_ID = re.compile(r"DT[0-9]{5}")
 
-# Column types for creating the staging table, in the database's own DDL words.
+# Column types for creating the staging table, in the database's own DDL words. Text columns get
+# the database's type for text of any length.
 STAGING_COLUMN_TYPES = (
-    "source_file VARCHAR(400), line_no INTEGER, file_time TIMESTAMP, Branch_ID VARCHAR(200), "
-    "Dealer_ID VARCHAR(200), Model_ID VARCHAR(200), Revenue BIGINT, Units_Sold BIGINT, "
-    "Date_ID VARCHAR(200), Day INTEGER, Month INTEGER, Year INTEGER, BranchName VARCHAR(2000), "
-    "Dealer_name VARCHAR(2000)")
+    "line_no INTEGER, file_time TIMESTAMP, Revenue BIGINT, Units_Sold BIGINT, Day INTEGER, "
+    "Month INTEGER, Year INTEGER")
 
 
 def append_staging(rows: DataFrame, url: str, table: str, properties: dict[str, str],
@@ -49,7 +48,7 @@ def read_window(spark: SparkSession, url: str, table: str, properties: dict[str,
     """Staged rows with Date_ID in ``(lo, hi]``, filtered inside the database. ``predicates``
     (disjoint conditions, e.g. one per source-file range) read the window in parallel."""
     for bound in (lo, hi):
-        if bound is not None and not _DATE_ID.match(bound):
+        if bound is not None and not _DATE_ID.fullmatch(bound):
             raise ValueError(f"not a well-formed Date_ID: {bound!r}")
     lower = "" if lo is None else f" AND Date_ID > '{lo}'"
     window = f"(SELECT * FROM {table} WHERE Date_ID <= '{hi}'{lower}) AS window_rows"

@@ -119,12 +119,12 @@ def test_one_failing_dataset_does_not_stop_the_others(spark, monkeypatch):
     def fail_together(*args, **kwargs):
         raise RuntimeError("made-up failure of the combined job")
 
-    def flaky(lines_, columns, dataset, target, types=None):
+    def flaky(lines_, columns, dataset, target, types=None, rejects_written=None):
         if dataset == "empty_ds":
             raise RuntimeError("made-up failure of one dataset")
-        return real(lines_, columns, dataset, target, types)
+        return real(lines_, columns, dataset, target, types, rejects_written)
 
-    monkeypatch.setattr(converter, "_convert_together", fail_together)
+    monkeypatch.setattr(converter, "_write_rows_together", fail_together)
     monkeypatch.setattr(converter, "convert_dataset", flaky)
     status = {r.dataset: (r.status, r.rows_written)
               for r in converter.convert_all(spark, lines.unionByName(more), registry,

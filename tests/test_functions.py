@@ -52,7 +52,7 @@ def test_doubled_quote_split(spark):
     df = spark.createDataFrame([(x,) for x in lines], "l string")
     got = [r[0] for r in df.select(split_doubled_quote(drop_trailing_cr(F.col("l")))).collect()]
     assert got == [["1", 'Pole 3" long', None, "2.0"], ["x ", "NA", "é"], [None, "a"], [None],
-                   ["a", "b,c", "d"], ["", "x"]]
+                   ["a", "b,c", "d"], [None, "x"]]
 
 
 def test_backslash_split(spark):
