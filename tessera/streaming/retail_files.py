@@ -3,12 +3,14 @@
 Each micro-batch holds whole files. Lines are numbered inside their file, the dataset is the
 file's folder, and each known dataset present in the batch is converted with the registry's
 declared types; unknown datasets and stray (non ``part-*``) files write nothing. The batch's
-JSON Lines, rejects and per-file counts become visible in one commit together with a marker
-for the batch id, so a batch replayed after a stop is skipped and each file is written once.
+JSON Lines, rejects and per-file counts become visible in one commit. Files that have counts are
+skipped, so each file is written once, however often its batch is replayed or a stream started.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,6 @@ from tessera.plans.warehouse import RefreshStopped
 from tessera.storage import TableStore
 
 FILE_COUNTS_DDL = "dataset string, file_name string, lines bigint, rows_written bigint, rows_rejected bigint"
-_BATCHES = "stream_batches"
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
@@ -52,16 +53,15 @@ class RetailFileStream:
         spark = self.store.spark
         if not locations:
             return spark.createDataFrame([], ddl)
-        return spark.read.schema(ddl).json(*locations)
+        return spark.read.schema(ddl).options(**conv.JSON_READING).json(*locations)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        marker = f"batch={batch_id}"
-        if marker in self.store.part_names(_BATCHES):
-            return
+        marker = f"batch={uuid.uuid4().hex}"
         lines = batch.where(
             F.col("file_name").startswith(conv.DATA_FILE_PREFIX)
             & F.col("dataset").isin(list(self.columns)))
-        changes = [(_BATCHES, marker, f"batch-{batch_id}")]
+        lines = lines.join(self.file_counts(), ["dataset", "file_name"], "left_anti")
+        changes = []
         present = [r[0] for r in lines.select("dataset").distinct().collect()]
         count_frames = []
         for ds in sorted(present):
@@ -82,7 +82,8 @@ class RetailFileStream:
                 counts = counts.unionByName(f)
             changes.append(("file_counts", marker,
                             self.store.write(counts, "file_counts", marker, commit=False)))
-        self.store.commit(changes)
+        if changes:
+            self.store.commit(changes)
         self._handled += 1
         if self.stop_after_batches is not None and self._handled >= self.stop_after_batches:
             raise RefreshStopped(f"stopped after {self._handled} batches")
