@@ -32,9 +32,10 @@ def look_up_keys(rows: DataFrame, dims: dict[DimensionSpec, DataFrame]) -> DataF
     return out
 
 
-def build_fact(silver: DataFrame, dims: dict[DimensionSpec, DataFrame]) -> DataFrame:
-    """One fact row per silver row."""
-    return look_up_keys(silver, dims).select(*FACT_COLUMNS)
+def build_fact(silver: DataFrame, dims: dict[DimensionSpec, DataFrame],
+               keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """One fact row per silver row; columns of ``silver`` named in ``keep`` stay with it."""
+    return look_up_keys(silver, dims).select(*FACT_COLUMNS, *keep)
 
 
 def through_dimensions(fact: DataFrame, dims: dict[DimensionSpec, DataFrame]) -> DataFrame:

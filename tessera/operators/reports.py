@@ -42,7 +42,7 @@ def top_dealers_per_branch(silver: DataFrame, k: int = 5) -> DataFrame:
 def model_category_share(silver: DataFrame) -> DataFrame:
     per = silver.groupBy("model_category").agg(_sum_or_zero("Revenue").alias("revenue"),
                                                _sum_or_zero("Units_Sold").alias("units"))
-    total = per.agg(F.sum("revenue")).scalar()
+    total = F.sum("revenue").over(Window.partitionBy())  # over one row per category
     return per.withColumn("revenue_share",
                           F.when(total == 0, F.lit(None)).otherwise(F.col("revenue") / total)
                           .cast("double"))
@@ -83,7 +83,7 @@ def dealer_activity_span(silver: DataFrame) -> DataFrame:
 def hot_branch_share(silver: DataFrame) -> DataFrame:
     per = silver.groupBy("Branch_ID").agg(F.count(F.lit(1)).alias("sales"),
                                           _sum_or_zero("Revenue").alias("revenue"))
-    total = silver.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("sales").over(Window.partitionBy())  # over one row per branch
     return per.select("Branch_ID", "sales", (F.col("sales") / total).cast("double")
                       .alias("row_share"), "revenue")
 

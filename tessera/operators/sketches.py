@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,7 +35,7 @@ def _misra_gries_reduce(counts: pd.Series, capacity: int) -> pd.Series:
     if len(counts) <= capacity:
         return counts
     ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[capacity]
+    cut = max(ordered.iloc[capacity], 0)  # a negative cut would raise the other counts
     reduced = ordered.iloc[:capacity] - cut
     return reduced[reduced > 0]
 
@@ -69,8 +69,9 @@ def approx_top_models_by_units(silver: DataFrame, share: float = 0.01,
     summary = rows.mapInPandas(_summaries(capacity),
                                "Model_ID string, weight bigint, is_total boolean")
     merged = summary.groupBy("is_total", "Model_ID").agg(F.sum("weight").alias("weight"))
-    total = merged.where(F.col("is_total")).agg(F.sum("weight")).scalar()
-    threshold = total * F.lit(share) - total / F.lit(capacity + 1)
-    return (merged.where(~F.col("is_total") & (F.col("weight") >= threshold)
+    # A window over one row per counter, so the summaries are computed once.
+    total = F.sum(F.when(F.col("is_total"), F.col("weight"))).over(Window.partitionBy())
+    merged = merged.withColumn("threshold", total * F.lit(share) - total / F.lit(capacity + 1))
+    return (merged.where(~F.col("is_total") & (F.col("weight") >= F.col("threshold"))
                          & (F.col("weight") > 0))
             .select("Model_ID", F.col("weight").cast("bigint").alias("units_estimate")))

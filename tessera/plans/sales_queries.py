@@ -9,7 +9,10 @@ without writing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import dimensions as dims_ops
@@ -35,6 +38,11 @@ def _marks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "load_marks")
 
 
+def _wall_clock(at: datetime) -> Column:
+    """``at`` as it reads, whatever time zone this machine is in."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, new_work_folder(spark, purpose), fresh=True)
 
@@ -44,26 +52,30 @@ def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(well_formed(staging_ops.staged_rows(staging_ops.stage(_feed(spark, folder)))))
 
 
-def first_load(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
-    """A warehouse after one refresh from nothing: no mark, every well-formed row."""
+def first_load(spark: SparkSession, folder: str, purpose: str,
+               dimensions: Sequence[DimensionSpec] = ALL_DIMENSIONS, fact: bool = True) -> Warehouse:
+    """A warehouse after one load from nothing: no mark, every well-formed row. Only the layers
+    asked for are written."""
     wh = _warehouse(spark, purpose)
-    wh.refresh(_feed(spark, folder))
+    wh.load_staging(_feed(spark, folder))
+    wh.load_window(wh.plan_window(), dimensions=dimensions, fact=fact)
     return wh
 
 
-def two_loads(spark: SparkSession, folder: str, purpose: str) -> tuple[Warehouse, dict]:
+def two_loads(spark: SparkSession, folder: str, purpose: str, dimensions: Sequence[DimensionSpec] = ALL_DIMENSIONS,
+              fact: bool = True) -> tuple[Warehouse, dict]:
     """A warehouse loaded in two windows split at the current stored mark m: rows up to m
     (built into empty gold tables), then the rows past m (upserted). Returns the warehouse
-    and the dimensions as they stood after the first window."""
+    and the dimensions as they stood after the first window. Only the layers asked for are written."""
     wh = _warehouse(spark, purpose)
     wh.load_staging(_feed(spark, folder))
     m = mark_ops.current_mark(_marks(spark, folder))
     first = BatchWindow(None, m)
-    wh.load_window(first, "build")
+    wh.load_window(first, "build", dimensions=dimensions, fact=fact)
     after_first = wh.dimensions()
     hi = wh.loaded_files().agg(F.max("max_date_id")).first()[0]
     if hi is not None and (m is None or hi > m):
-        wh.load_window(BatchWindow(m, hi), "upsert")
+        wh.load_window(BatchWindow(m, hi), "upsert", dimensions=dimensions, fact=fact)
     return wh, after_first
 
 
@@ -108,7 +120,7 @@ def staging_second_run_append(spark: SparkSession, folder: str) -> DataFrame:
     feed = _feed(spark, folder)
     cutoff = _marks(spark, folder).agg(F.max("set_at")).first()[0]
     wh = _warehouse(spark, "second-run")
-    first = feed.where(F.col("file_time") <= F.lit(cutoff)) if cutoff else feed.limit(0)
+    first = feed.where(F.col("file_time") <= _wall_clock(cutoff)) if cutoff else feed.limit(0)
     wh.load_staging(first)
     run = wh.load_staging(feed)
     if run is None:
@@ -163,7 +175,7 @@ def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- silver
 def silver_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    return first_load(spark, folder, "silver").silver()
+    return first_load(spark, folder, "silver", dimensions=(), fact=False).silver()
 
 
 def silver_enrich_increment(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +187,7 @@ def silver_enrich_increment(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------------- dimensions, fact
 def _dimension_build(spec: DimensionSpec):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return first_load(spark, folder, spec.table).dimension(spec)
+        return first_load(spark, folder, spec.table, (spec,), fact=False).dimension(spec)
     run.__name__ = f"{spec.table}_build"
     run.__doc__ = f"The {DIMENSION_NAMES[spec]} dimension after a first load."
     return run
@@ -183,7 +195,7 @@ def _dimension_build(spec: DimensionSpec):
 
 def _dimension_incremental(spec: DimensionSpec):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        wh, _ = two_loads(spark, folder, f"{spec.table}-incremental")
+        wh, _ = two_loads(spark, folder, f"{spec.table}-incremental", (spec,), fact=False)
         return wh.dimension(spec)
     run.__name__ = f"{spec.table}_incremental"
     run.__doc__ = f"The {DIMENSION_NAMES[spec]} dimension after two loads split at the mark."
@@ -211,7 +223,7 @@ def fact_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys the increment past the mark adds, with the keys they receive."""
-    wh, before = two_loads(spark, folder, "new-members")
+    wh, before = two_loads(spark, folder, "new-members", fact=False)
     frames = []
     for spec in ALL_DIMENSIONS:
         added = wh.dimension(spec).join(before[spec].select(spec.business_key),
@@ -236,6 +248,45 @@ def fact_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fact_key_coverage(wh.fact(), DIMENSION_NAMES)
 
 
+def gold_tables_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale of the star with its members' attributes, read through the named gold tables."""
+    wh, _ = two_loads(spark, folder, "gold-by-name")
+    wh.setup()
+    out = spark.table(wh.catalog_table("factsales"))
+    for spec in ALL_DIMENSIONS:
+        out = out.join(spark.table(wh.catalog_table(spec.table)), spec.surrogate_key, "left")
+    return out.select("Date_ID", "Branch_ID", "BranchName", "Dealer_ID", "Dealer_name", "Model_ID", "model_category",
+                      "Revenue", "Units_Sold", "RevPerUnit")
+
+
+def silver_sql_after_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver stored by one load per mark and one past the last, which runs twice, read by SQL over
+    its path."""
+    wh = _warehouse(spark, "silver-sql")
+    wh.load_staging(_feed(spark, folder))
+    marks = [r[0] for r in _marks(spark, folder).select("last_load").distinct().orderBy("last_load").collect()]
+    newest = wh.loaded_files().agg(F.max("max_date_id")).first()[0]
+    bounds = [None, *marks, *([newest] if newest is not None and (not marks or newest > marks[-1]) else [])]
+    windows = [BatchWindow(lo, hi) for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
+    for window in [*windows, *windows[-1:]]:
+        wh.load_window(window, dimensions=(), fact=False)
+    return wh.sql_on_path("silver") if wh.store.exists("silver") else wh.silver()
+
+
+def backfill_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the newest mark's window is loaded again with the files that landed since."""
+    feed, mark = _feed(spark, folder), high_water_mark_read(spark, folder).first()
+    wh = _warehouse(spark, "backfill-fact")
+    if mark is not None and mark["last_load"] is not None:
+        lo, hi = mark_ops.two_newest_marks(_marks(spark, folder))
+        wh.load_staging(feed.where(F.col("file_time") <= _wall_clock(mark["set_at"])))
+        wh.load_window(BatchWindow(None, hi))
+        wh.load_staging(feed)
+        wh.backfill(lo, hi)
+    return through_dimensions(wh.fact(), wh.dimensions()).select(
+        "Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", "Revenue", "Units_Sold", "RevPerUnit")
+
+
 # ------------------------------------------------------------------ whole refreshes
 def warehouse_schema_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Create the schemas and typed tables (twice: the second run changes nothing) and list
@@ -354,8 +405,8 @@ def warehouse_load_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Members per dimension after one load of everything and after two loads split at the
     mark, and how many business keys both hold: equal numbers prove the incremental path
     neither loses nor duplicates members."""
-    one = first_load(spark, folder, "agreement-one")
-    two, _ = two_loads(spark, folder, "agreement-two")
+    one = first_load(spark, folder, "agreement-one", fact=False)
+    two, _ = two_loads(spark, folder, "agreement-two", fact=False)
     frames = []
     for spec in ALL_DIMENSIONS:
         a = one.dimension(spec).select(spec.business_key)

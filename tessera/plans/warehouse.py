@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,8 @@ _BAD_FIELD = StructType([StructField("column_name", StringType(), True),
 _PARSED_SCHEMA = StructType(schema_of(STAGING_DDL).fields + [
     StructField("bad_fields", ArrayType(_BAD_FIELD), True),
     StructField("quarantined", BooleanType(), True)])
+#: Tables that other tools read by name.
+NAMED_TABLES = ["staging", "state", "silver", "dim_model", "dim_branch", "dim_dealer", "dim_date", "factsales"]
 _NO_LOWER_BOUND = "lo=none"
 
 
@@ -62,9 +66,12 @@ class RefreshStopped(RuntimeError):
 class BatchWindow:
     lo: str | None
     hi: str | None
+    name: str | None = None
 
     @property
     def part(self) -> str:
+        if self.name is not None:
+            return self.name
         return _NO_LOWER_BOUND if self.lo is None else f"lo={self.lo}"
 
 
@@ -80,20 +87,25 @@ class Warehouse:
 
     # ----------------------------------------------------------------- schemas and tables
     def setup(self) -> None:
-        """Create the staging, silver and gold schemas and their typed empty tables in the
-        session catalog, if absent. Running it again changes nothing."""
-        layout = {
-            f"{self.namespace}_staging": ["staging", "state"],
-            f"{self.namespace}_silver": ["silver"],
-            f"{self.namespace}_gold": ["dim_model", "dim_branch", "dim_dealer", "dim_date",
-                                       "factsales"],
-        }
-        for schema, tables in layout.items():
+        """Create the staging, silver and gold schemas and their typed, named tables in the session
+        catalog. Running it again changes nothing."""
+        for schema in sorted({self.catalog_table(t).split(".")[0] for t in NAMED_TABLES}):
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-            for t in tables:
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {schema}.{t} ({TABLE_DDL[t]}) USING parquet "
-                    f"LOCATION '{self.root}/catalog/{t}'")
+        self.publish()
+
+    def publish(self) -> None:
+        """Point the named tables at the rows committed now. A second warehouse of the same
+        ``namespace`` takes the names over."""
+        for table in NAMED_TABLES:
+            columns = [(f.name, f.dataType.simpleString()) for f in schema_of(TABLE_DDL[table]).fields]
+            if self.store.exists(table):
+                rows = f"SELECT {', '.join(name for name, _ in columns)} FROM parquet.`{self._path_of(table)}`"
+                if table == "staging":
+                    rows += " WHERE NOT quarantined"
+            else:
+                empty = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
+                rows = f"SELECT {empty} WHERE false"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_table(table)} AS {rows}")
 
     def register_views(self) -> list[str]:
         """Temporary views ``<namespace>_<table>`` over the committed contents of every table,
@@ -109,10 +121,13 @@ class Warehouse:
         return names
 
     def sql_on_path(self, table: str, select: str = "*") -> DataFrame:
-        """``SELECT <select> FROM parquet.`<folder>` `` over a one-part table's committed
-        folder, as plain Spark SQL over a Parquet path."""
-        (location,) = self.store.locations(table)
-        return self.spark.sql(f"SELECT {select} FROM parquet.`{location}`")
+        """``SELECT <select> FROM parquet.`<path>` ``, as plain Spark SQL over a Parquet path that
+        covers the table's committed parts and nothing else."""
+        return self.spark.sql(f"SELECT {select} FROM parquet.`{self._path_of(table)}`")
+
+    def _path_of(self, table: str) -> str:
+        folder = f"{self.root}/{table}/"
+        return folder + "{" + ",".join(loc.removeprefix(folder) for loc in self.store.locations(table)) + "}"
 
     def catalog_table(self, table: str) -> str:
         schema = {"staging": "staging", "state": "staging", "silver": "silver"}.get(table, "gold")
@@ -251,18 +266,19 @@ class Warehouse:
                   self.spark.read.schema(schema_of(STAGING_DDL)).parquet(bronze_location))
         return self.store.write(enrich(bronze), "silver", window.part, commit=commit)
 
-    def load_dimensions(self, window: BatchWindow) -> None:
-        """Upsert each dimension from the window's silver rows (a build when empty)."""
+    def load_dimensions(self, window: BatchWindow, specs: Sequence[DimensionSpec] = ALL_DIMENSIONS) -> None:
+        """Upsert dimensions from the window's silver rows (a build when empty)."""
         rows = self.silver([window.part])
         changes = []
-        for spec in ALL_DIMENSIONS:
+        for spec in specs:
             if self.store.exists(spec.table):
                 merged = dimension_ops.upsert(self.dimension(spec), rows, spec)
             else:
                 merged = dimension_ops.build(rows, spec)
             changes.append((spec.table, WHOLE_TABLE,
                             self.store.write(merged, spec.table, commit=False)))
-        self.store.commit(changes)
+        if changes:
+            self.store.commit(changes)
 
     def load_fact(self, window: BatchWindow, mode: str = "build") -> None:
         """``build``: the window's fact part holds one row per silver row of the window.
@@ -301,11 +317,11 @@ class Warehouse:
             if has_null:
                 in_range = in_range | F.col("dim_date_key").isNull()
             keys, cond = _fact_key_match(inc)
-            hit_files = (target.where(in_range)
-                         .select(*FACT_KEYS, F.col("_metadata.file_path").alias("f"))
-                         .join(keys, cond, "left_semi").select("f").distinct().collect())
-            hit_parts = {p for p, loc in others.items()
-                         for (f,) in hit_files if f.startswith(loc.rstrip("/") + "/")}
+            # A part's folder has a name of its own, so it is known however its path is spelled.
+            folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1)
+            hit = {r[0] for r in target.where(in_range).select(*FACT_KEYS, folder.alias("folder"))
+                   .join(keys, cond, "left_semi").select("folder").distinct().collect()}
+            hit_parts = {p for p, loc in others.items() if unquote(loc.rsplit("/", 1)[-1]) in {unquote(h) for h in hit}}
             for p in sorted(hit_parts):
                 rows = self.store.read("factsales", schema_of(FACT_DDL), [p])
                 kept = rows.join(keys, cond, "left_anti")
@@ -313,18 +329,48 @@ class Warehouse:
         self.store.commit(changes)
 
     def load_window(self, window: BatchWindow, fact_mode: str = "build",
-                    stop_after: str | None = None) -> int:
-        """Bronze, silver, dimensions and fact for one window; returns the batch size."""
+                    stop_after: str | None = None, dimensions: Sequence[DimensionSpec] = ALL_DIMENSIONS,
+                    fact: bool = True) -> int:
+        """Bronze, silver, dimensions and fact for one window; returns the batch size. Naming fewer
+        ``dimensions``, and leaving out the ``fact``, saves the work of layers nobody will read."""
         n, bronze_location = self.extract(window, commit=False)
         if n == 0:
             return 0
         silver_location = self.write_silver(window, bronze_location, commit=False)
         self.store.commit([("bronze", window.part, bronze_location),
                            ("silver", window.part, silver_location)])
-        self.load_dimensions(window)
+        self.load_dimensions(window, dimensions)
         if stop_after == "dimensions":
             raise RefreshStopped("stopped after the dimensions were written")
-        self.load_fact(window, fact_mode)
+        if fact:
+            self.load_fact(window, fact_mode)
+        return n
+
+    def backfill(self, lo: str | None, hi: str) -> int:
+        """Load the sales dated after ``lo`` up to ``hi`` again, late and revised ones included, and
+        carry them to the fact, where each of these sales has one row, its latest. Their rows in
+        other bronze and silver parts are replaced; dimension members keep their keys and the marks
+        stay. Running it again changes nothing. Returns the number of rows."""
+        window = BatchWindow(lo, hi, name=f"again={lo or 'start'}..{hi}")
+        n, bronze = self.extract(window, commit=False)
+        if n == 0:
+            return 0
+        silver = self.write_silver(window, bronze, commit=False)
+        changes = [("bronze", window.part, bronze), ("silver", window.part, silver)]
+        for table in ("bronze", "silver"):
+            parts = {loc.rsplit("/", 1)[-1]: p for p, loc in
+                     zip(self.store.part_names(table), self.store.locations(table), strict=True) if p != window.part}
+            folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1)
+            held = mark_ops.in_window(self.store.read(table, schema_of(TABLE_DDL.get(table, STAGING_DDL))), lo, hi)
+            for (name,) in held.select(folder.alias("folder")).distinct().collect():
+                if name in parts:
+                    rows = self.store.read(table, parts=[parts[name]])
+                    inside = (F.col("Date_ID") > lo if lo is not None else F.lit(True)) & (F.col("Date_ID") <= hi)
+                    changes.append((table, parts[name], self.store.write(rows.where(~inside), table, parts[name], commit=False)))
+        self.store.commit(changes)
+        self.load_dimensions(window)
+        self.load_fact(window, "upsert")
+        self.publish()
         return n
 
     # ---------------------------------------------------------------------------- refresh
@@ -344,6 +390,7 @@ class Warehouse:
         if window.hi is not None and (window.lo is None or window.hi > window.lo):
             if self.load_window(window, "build", stop_after):
                 self.advance_mark(window)
+        self.publish()
         if mode == "full" and self.store.exists("silver"):
             self.full_rebuild()
         return self.report()
@@ -358,11 +405,17 @@ class Warehouse:
                             self.store.write(dimension_ops.build(rows, spec), spec.table,
                                              commit=False)))
         self.store.commit(changes)
-        fact_location = self.store.write(build_fact(rows, self.dimensions()), "factsales",
-                                         commit=False)
-        drops = [("factsales", p, None) for p in self.store.part_names("factsales")
-                 if p != WHOLE_TABLE]
-        self.store.commit(drops + [("factsales", WHOLE_TABLE, fact_location)])
+        # One fact part per silver part, under its name, so that a refresh that stopped before the
+        # rebuild replaces its own part when it is run again.
+        parts = {loc.rsplit("/", 1)[-1]: p for p, loc in
+                 zip(self.store.part_names("silver"), self.store.locations("silver"), strict=True)}
+        folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1)
+        facts = build_fact(rows.withColumn("silver", folder), self.dimensions(), keep=["silver"])
+        location = self.store.write(facts, "factsales", partition_by=["silver"], commit=False)
+        written = {r[0] for r in self.spark.read.parquet(location).select("silver").distinct().collect()} if parts else set()
+        changes = [("factsales", p, None) for p in self.store.part_names("factsales")]
+        self.store.commit(changes + [("factsales", parts[f], f"{location}/silver={f}") for f in sorted(written)])
+        self.publish()
 
     def report(self) -> DataFrame:
         """Rows held by each table, as one job."""

@@ -187,4 +187,4 @@ def test_sql_over_committed_tables_and_full_mode(spark):
     total = spark.sql(f"SELECT sum(Revenue) AS r FROM {wh.namespace}_factsales").first().r
     assert total == 2 + 3 + 4 + 5
     assert wh.sql_on_path("dim_date", "count(*) AS n").first().n == 4
-    assert wh.store.part_names("factsales") == ["all"]
+    assert wh.store.part_names("factsales") == wh.store.part_names("silver")
