@@ -28,6 +28,10 @@ def _lower(text):
     return re.sub("[A-Z]+", lambda m: m.group().lower(), text or "")
 
 
+def n_words(text):
+    return len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+
+
 def shingles(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
     if len(words) < size:
