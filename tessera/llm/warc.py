@@ -30,11 +30,11 @@ _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _FIELDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
 
 
-def _record(page_id: int, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None,
-            date: str) -> bytes:
-    """One compressed record; ``payload`` is None for a revisit."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
-    block = http + (payload or b"")
+def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One compressed record: a revisit without the payload if it ``refers_to`` another page."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    block = http + (payload if refers_to is None else b"")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
              f"WARC-Date: {date}"]
     if url:
@@ -59,28 +59,27 @@ def write_archives(pages: DataFrame, folder: str, max_file_bytes: int = 64_000_0
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = pages.select("page_id", F.sha1("html").alias("sha1"), F.octet_length("html").alias("size"))
-    stored = digests.where(F.col("size") >= least_bytes).groupBy("sha1").agg(F.max("page_id").alias("stored"))
-    ordered = assign_dense_keys(digests, "page_id", "place")
-    plan = (ordered.join(stored, "sha1", "left")
-            .select("page_id", "sha1", "size", F.expr(f"(place - 1) div {shard_pages}").alias("shard"),
-                    F.when((F.col("size") >= least_bytes) & (F.col("stored") != F.col("page_id")), F.col("stored")).alias("refers_to")))
+    # Only ids and digests of 20 bytes travel to find equal payloads and the order of pages.
+    digests = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.unhex(F.sha1("html")).alias("sha1"))
+    stored = digests.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    revisits = digests.join(stored, "sha1").where("page_id <> refers_to").select("page_id", "refers_to")
+    plan = (assign_dense_keys(pages.select("page_id"), "page_id", "place")
+            .select("page_id", F.expr(f"(place - 1) div {shard_pages}").alias("shard"))
+            .join(revisits, "page_id", "left"))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = []
             for row in batch.to_pylist():
-                digest = base64.b32encode(bytes.fromhex(row["sha1"])).decode()
-                payload = None if row["html"] is None else row["html"].encode()
-                member = _record(row["page_id"], row["url"], payload, row["size"], digest, row["refers_to"], date)
+                member = _record(row["page_id"], row["url"], row["html"].encode(), row["refers_to"], date)
                 # The text writer ends each row with the zero byte that also ends such a member.
                 # From 16 MB on the last byte is not zero, so an empty member follows.
                 made.append((member if member[-1] == 0 else member + _EMPTY_MEMBER)[:-1])
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("shard"), pa.array(made, pa.binary())],
                                              names=["page_id", "shard", "record"])
 
-    made = (pages.join(plan, "page_id").withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
-            .select("page_id", "url", "html", "sha1", "size", "shard", "refers_to")
+    made = (pages.join(plan, "page_id")
+            .select("page_id", "url", "html", "shard", "refers_to")
             .mapInArrow(records, "page_id long, shard long, record binary"))
     shard = Window.partitionBy("shard").orderBy("page_id")
     size = F.octet_length("record") + 1
