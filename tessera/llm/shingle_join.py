@@ -75,8 +75,10 @@ def fragment_codes(codes: np.ndarray, percent: int, frequent: np.ndarray) -> np.
     """Hashes of the fragments of a sorted set, for every size class of a larger set that it could
     be linked with. Fragments of ``frequent`` shingles alone are left out if enough others remain.
 
-    There are a few more fragments than possible differences, because some can be empty: that
-    too few are filled happens to less than one set in ten thousand, all of a few shingles.
+    There are a few more fragments than possible differences, because some can be empty. Where too
+    few are filled, which happens to few and small sets, the set's first shingles follow one by one:
+    two linked sets have one of those in common, and if only one of the two has them, then the other
+    one's fragments suffice.
     """
     n, found = len(codes), [np.zeros(0, np.uint64)]
     largest = 100 * n // percent
@@ -85,6 +87,7 @@ def fragment_codes(codes: np.ndarray, percent: int, frequent: np.ndarray) -> np.
     rare = (frequent[np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)] != codes
             if len(frequent) else np.ones(n, bool))
     low, high = np.searchsorted(_CLASSES, [n, largest], side="right")
+    too_few = False
     for size_class in range(low, high + 1):
         most = _differences(2 * int(_CLASSES[size_class] - 1), percent)
         fragments = int(1.05 * most) + 9
@@ -92,9 +95,12 @@ def fragment_codes(codes: np.ndarray, percent: int, frequent: np.ndarray) -> np.
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         with np.errstate(over="ignore"):
             own = mix(np.add.reduceat(codes, first) + mix(place[first] + np.uint64(size_class << 40)))
+        too_few |= len(own) <= _differences(n + largest, percent)
         telling = np.logical_or.reduceat(rare, first)
         # More than can differ: one of them is equal in any set that this one is linked with.
         found.append(own[telling] if telling.sum() > most else own)
+    if too_few:
+        found.append(mix(codes[:n - (percent * n + 99) // 100 + 1]))
     return np.concatenate(found)
 
 
