@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,21 +31,25 @@ _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _FIELDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One compressed record: a revisit without the payload if it ``refers_to`` another page."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    block = http + (payload if refers_to is None else b"")
+def _record(page_id: int, url: str | None, size: int, sha1: bytes, date: str, payload: bytes = b"",
+            refers_to: int | None = None) -> bytes:
+    """One compressed record, a line of the text writer: the page's ``payload``, or a revisit that
+    ``refers_to`` another page. ``size`` and ``sha1`` are those of the page's payload in both cases."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    block = http + payload
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
              f"WARC-Date: {date}"]
     if url:
         lines.append("WARC-Target-URI: " + quote(url, safe="!#$%&'()*+,/:;=?@[]~"))
-    lines += [f"WARC-Payload-Digest: sha1:{digest}",
+    lines += [f"WARC-Payload-Digest: sha1:{base64.b32encode(sha1).decode()}",
               "WARC-Block-Digest: sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()]
     if refers_to is not None:
         lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {_PROFILE}"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
-    return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
+    member = gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
+    # The text writer ends each line with the zero byte that also ends such a member.
+    # From 16 MB on the last byte is not zero, so an empty member follows.
+    return (member if member[-1] == 0 else member + _EMPTY_MEMBER)[:-1]
 
 
 def write_archives(pages: DataFrame, folder: str, max_file_bytes: int = 64_000_000, shard_pages: int = 1000,
@@ -69,18 +74,27 @@ def write_archives(pages: DataFrame, folder: str, max_file_bytes: int = 64_000_0
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = []
-            for row in batch.to_pylist():
-                member = _record(row["page_id"], row["url"], row["html"].encode(), row["refers_to"], date)
-                # The text writer ends each row with the zero byte that also ends such a member.
-                # From 16 MB on the last byte is not zero, so an empty member follows.
-                made.append((member if member[-1] == 0 else member + _EMPTY_MEMBER)[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("shard"), pa.array(made, pa.binary())],
+            payloads = [html.encode() for html in batch.column("html").to_pylist()]
+            ids, urls = batch.column("page_id").to_pylist(), batch.column("url").to_pylist()
+            sizes, digests = [len(p) for p in payloads], [hashlib.sha1(p).digest() for p in payloads]
+            made = [_record(*page[:4], date, page[4]) for page in zip(ids, urls, sizes, digests, payloads, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(made, pa.binary())], names=["page_id", "url", "size", "sha1", "record"])
+
+    def with_revisits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shorter = [page["refers_to"] is not None and _record(
+                page["page_id"], page["url"], page["size"], page["sha1"], date, refers_to=page["refers_to"]) or None
+                for page in batch.select(["page_id", "url", "size", "sha1", "refers_to"]).to_pylist()]
+            record = pc.coalesce(pa.array(shorter, pa.binary()), batch.column("record"))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("shard"), record],
                                              names=["page_id", "shard", "record"])
 
-    made = (pages.join(plan, "page_id")
-            .select("page_id", "url", "html", "shard", "refers_to")
-            .mapInArrow(records, "page_id long, shard long, record binary"))
+    # Pages are compressed where they are read, so that no shuffle moves their text.
+    made = (pages.mapInArrow(records, "page_id long, url string, size long, sha1 binary, record binary")
+            .join(plan, "page_id").select("page_id", "url", "size", "sha1", "record", "shard", "refers_to")
+            .mapInArrow(with_revisits, "page_id long, shard long, record binary"))
     shard = Window.partitionBy("shard").orderBy("page_id")
     size = F.octet_length("record") + 1
     file = F.floor(F.sum(size).over(shard) / max_file_bytes)
