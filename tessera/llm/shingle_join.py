@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -38,7 +38,7 @@ BROADCAST_ROWS = 2_000_000
 #: times the shingles of an average document.
 FREQUENT = 1000
 #: Set sizes are classed so that sets of one class get equally many fragments.
-_CLASSES = np.unique(np.floor(1.5 ** np.arange(80)).astype(np.int64))
+_CLASSES = 2 ** np.arange(62)
 
 
 def _linked(overlap, size_a, size_b, percent):
@@ -72,13 +72,14 @@ def _frequent(documents: DataFrame, shingle: int) -> np.ndarray:
 
 
 def fragment_codes(codes: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
-    """Hashes of the fragments of a sorted set, for every size class of a larger set that it could
-    be linked with. Fragments of ``frequent`` shingles alone are left out if enough others remain.
-
-    There are a few more fragments than possible differences, because some can be empty. Where too
-    few are filled, which happens to few and small sets, the set's first shingles follow one by one:
-    two linked sets have one of those in common, and if only one of the two has them, then the other
-    one's fragments suffice.
+    """Hashes of a sorted set's first fragments, for every size class of a larger set that it could
+    be linked with: one more than can differ. Of two linked sets, the one whose last hashed fragment
+    comes first has an equal one among them, and the other set has hashed that too. Fragments of
+    ``frequent`` shingles alone are passed over; a set with too few others has all its fragments hashed.
+
+    Where too few fragments are filled at all, which happens to few and small sets, the set's first
+    shingles follow one by one: two linked sets have one of those in common, and if only one of the
+    two has them, then the other one's fragments suffice.
     """
     n, found = len(codes), [np.zeros(0, np.uint64)]
     largest = 100 * n // percent
@@ -89,16 +90,16 @@ def fragment_codes(codes: np.ndarray, percent: int, frequent: np.ndarray) -> np.
     low, high = np.searchsorted(_CLASSES, [n, largest], side="right")
     too_few = False
     for size_class in range(low, high + 1):
-        most = _differences(2 * int(_CLASSES[size_class] - 1), percent)
-        fragments = int(1.05 * most) + 9
+        top = int(_CLASSES[size_class]) - 1
+        most = _differences(n + min(largest, top), percent)
+        fragments = int(1.05 * _differences(2 * top, percent)) + 9
         place = ((codes >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         with np.errstate(over="ignore"):
             own = mix(np.add.reduceat(codes, first) + mix(place[first] + np.uint64(size_class << 40)))
-        too_few |= len(own) <= _differences(n + largest, percent)
-        telling = np.logical_or.reduceat(rare, first)
-        # More than can differ: one of them is equal in any set that this one is linked with.
-        found.append(own[telling] if telling.sum() > most else own)
+        too_few |= len(own) <= most
+        telling = own[np.logical_or.reduceat(rare, first)]
+        found.append(telling[:most + 1] if len(telling) > most else own)
     if too_few:
         found.append(mix(codes[:n - (percent * n + 99) // 100 + 1]))
     return np.concatenate(found)
@@ -129,6 +130,12 @@ def _sent_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def _remove(spark: SparkSession, table: str) -> None:
+    """Free the space of a table that this run wrote."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _spanning(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric 0/1 matrix the first row that links lead to, itself included."""
     label = np.arange(len(linked))
@@ -172,7 +179,9 @@ def shingle_components(documents: DataFrame, shingle: int = 5, percent: int = 80
     spark = documents.sparkSession
     folder = new_work_folder(spark, "shingle-join")
     documents = documents.select("doc_id", "text")
-    shingle_profiles(documents, shingle, percent).write.parquet(f"{folder}/profiles")
+    shingle_profiles(documents, shingle, percent).write.parquet(f"{folder}/fragments")
+    with_fragments = spark.read.parquet(f"{folder}/fragments")
+    with_fragments.drop("fragments").write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
 
     same = ["n_shingles", "whole"]
@@ -183,7 +192,7 @@ def shingle_components(documents: DataFrame, shingle: int = 5, percent: int = 80
     copies = spark.read.parquet(f"{folder}/copies")
 
     # Documents with an equal fragment, linked to the first of them; copies stay out.
-    fragments = (profiles.join(_sent_if_small(copies), F.col("doc_id") == F.col("a"), "left_anti")
+    fragments = (with_fragments.join(_sent_if_small(copies), F.col("doc_id") == F.col("a"), "left_anti")
                  .select("doc_id", F.explode("fragments").alias("code")))
     # Stored, so that the join deals out both sides anew and can split a frequent fragment.
     (fragments.groupBy("code").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
@@ -193,6 +202,7 @@ def shingle_components(documents: DataFrame, shingle: int = 5, percent: int = 80
                   .where("a > b").distinct())
     connected_components(candidates).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
+    _remove(spark, f"{folder}/fragments")  # the largest table, and nothing reads it from here on
     links = copies.unionByName(_links(documents, groups, shingle, percent, folder))
     found = connected_components(links)
     return (profiles.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left")
