@@ -227,24 +227,29 @@ def _links(documents: DataFrame, groups: DataFrame, shingle: int, percent: int,
     leaders = members.where("doc_id = component").select("component", F.col("codes").alias("lead"))
     overlap = F.size(F.array_intersect("codes", "lead"))
     near = _linked(overlap, F.size("codes"), F.size("lead"), percent)
-    (members.join(leaders, "component").select("doc_id", "component", near.alias("near"))
+    (members.join(leaders, "component").select("doc_id", "component", near.alias("near"), F.size("codes").alias("n"))
      .write.parquet(f"{folder}/near"))
     near = spark.read.parquet(f"{folder}/near")
     to_leader = near.where("near and doc_id > component").select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
 
-    # Only members that are not linked to the leader still need comparing, with all the others.
-    sizes = (near.where("doc_id > component").groupBy("component")
+    # Only members that are not linked to the leader still need comparing, with all the others of
+    # their size class. A set also joins the next class if it can be linked with a larger set there.
+    classes = F.sequence(F.length(F.bin("n")), F.length(F.bin(F.expr(f"100L * n div {percent}"))))
+    others = near.where("doc_id > component").select("doc_id", "component", "near", F.explode(classes).alias("class"))
+    group = ["component", "class"]
+    sizes = (others.groupBy(*group)
              .agg(F.ceil(F.count_if(~F.col("near")) / BLOCK).alias("far_blocks"),
-                  F.ceil(F.count_if("near") / BLOCK).alias("near_blocks")).where("far_blocks > 0"))
+                  F.ceil(F.count_if("near") / BLOCK).alias("near_blocks"), F.count("*").alias("members"))
+             .where("far_blocks > 0 and members > 1"))
     blocks = F.when(F.col("near"), F.col("near_blocks")).otherwise(F.col("far_blocks"))
     block = F.pmod(F.xxhash64("doc_id"), blocks) + F.when(F.col("near"), F.col("far_blocks")).otherwise(0)
-    placed = (near.where("doc_id > component").join(sizes, "component")
-              .select("doc_id", "component", "far_blocks", (F.col("far_blocks") + F.col("near_blocks")).alias("blocks"),
+    placed = (others.join(sizes, group)
+              .select("doc_id", *group, "far_blocks", (F.col("far_blocks") + F.col("near_blocks")).alias("blocks"),
                       block.alias("block")))
     partners = F.when(F.col("block") < F.col("far_blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
         F.sequence(F.lit(0), F.col("far_blocks") - 1))
-    tasks = (placed.select("doc_id", "component", "block", F.explode(partners).alias("partner"))
-             .select("doc_id", "component", F.least("block", "partner").alias("low"),
+    tasks = (placed.select("doc_id", *group, "block", F.explode(partners).alias("partner"))
+             .select("doc_id", *group, F.least("block", "partner").alias("low"),
                      F.greatest("block", "partner").alias("high")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -256,5 +261,5 @@ def _links(documents: DataFrame, groups: DataFrame, shingle: int, percent: int,
         return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
 
     compared = (tasks.join(members.select("doc_id", "codes"), "doc_id")
-                .groupBy("component", "low", "high").applyInPandas(compare, "a long, b long"))
+                .groupBy(*group, "low", "high").applyInPandas(compare, "a long, b long"))
     return to_leader.unionByName(compared)
