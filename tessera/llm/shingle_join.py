@@ -3,9 +3,9 @@
 All shingles have one global order, that of their hashes, and the order is cut into fragments.
 Sets that reach the threshold differ in few shingles, and with more fragments than that, at least
 one fragment holds the same shingles in both. So documents become candidates by equal fragments.
-A fragment that holds nothing but shingles of widely shared passages makes no candidates, unless
-a document has too few others. Inside a group of
-candidates the shingles they share are cut into fragments again; each fragment's overlaps are
+A fragment that holds one shingle, or nothing but shingles of widely shared passages, makes no
+candidates, unless a document has too few others: one passage in common would make fragments of
+single shingles equal in documents that differ in all else. Inside a group of candidates the shingles they share are cut into fragments again; each fragment's overlaps are
 counted separately, as a product of small 0/1 matrices, and summed per pair.
 
 Documents with equal shingle sets are joined once, through one representative. A representative
@@ -74,8 +74,9 @@ def _frequent(documents: DataFrame, shingle: int) -> np.ndarray:
 def fragment_codes(codes: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """Hashes of a sorted set's first fragments, for every size class of a larger set that it could
     be linked with: one more than can differ. Of two linked sets, the one whose last hashed fragment
-    comes first has an equal one among them, and the other set has hashed that too. Fragments of
-    ``frequent`` shingles alone are passed over; a set with too few others has all its fragments hashed.
+    comes first has an equal one among them, and the other set has hashed that too. Fragments of one
+    shingle or of ``frequent`` ones alone are passed over; a set with too few others has all its
+    fragments hashed.
 
     Where too few fragments are filled at all, which happens to few and small sets, the set's first
     shingles follow one by one: two linked sets have one of those in common, and if only one of the
@@ -92,13 +93,13 @@ def fragment_codes(codes: np.ndarray, percent: int, frequent: np.ndarray) -> np.
     for size_class in range(low, high + 1):
         top = int(_CLASSES[size_class]) - 1
         most = _differences(n + min(largest, top), percent)
-        fragments = int(1.05 * _differences(2 * top, percent)) + 9
+        fragments = int(1.25 * _differences(2 * top, percent)) + 9
         place = ((codes >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         with np.errstate(over="ignore"):
             own = mix(np.add.reduceat(codes, first) + mix(place[first] + np.uint64(size_class << 40)))
         too_few |= len(own) <= most
-        telling = own[np.logical_or.reduceat(rare, first)]
+        telling = own[np.logical_or.reduceat(rare, first) & (np.diff(first, append=n) > 1)]
         found.append(telling[:most + 1] if len(telling) > most else own)
     if too_few:
         found.append(mix(codes[:n - (percent * n + 99) // 100 + 1]))
