@@ -78,13 +78,15 @@ class VectorTree:
             waiting += [(child, own[nearest == i]) for i, child in enumerate(below) if (nearest == i).any()]
         return leaf
 
-    def visits(self, promise: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, given its inner products with all centres."""
+    def visits(self, promise: np.ndarray, least: int, held: np.ndarray, rows: int) -> list[int]:
+        """The first ``least`` leaves for a query, given its inner products with all centres, and
+        more until they hold ``rows`` vectors; ``held`` has the number in each leaf."""
         queue, found = [(-promise[0], 0)], []
-        while queue and len(found) < most:
+        while queue and (len(found) < least or rows > 0):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 found.append(int(self.leaf[node]))
+                rows -= held[found[-1]]
             for child in self.children[node]:
                 heapq.heappush(queue, (-promise[child], child))
         return found
@@ -146,40 +148,43 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, recall: floa
     known_ids = drawn.column("vec_id").to_numpy()
     known = _matrix(drawn.column("embedding").combine_chunks(), size)
     tree = VectorTree.fit(known, seed)
-    shared = spark.sparkContext.broadcast((tree, known_ids, known))  # bounded by ``sample``
+    filing = spark.sparkContext.broadcast(tree)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaf = shared.value[0].file(_matrix(batch.column("embedding"), size))
+            leaf = filing.value.file(_matrix(batch.column("embedding"), size))
             yield batch.append_column("leaf", pa.array(leaf))
 
     sound.mapInArrow(file, "vec_id long, embedding array<double>, asked boolean, leaf long").write.parquet(f"{folder}/filed")
     filed = spark.read.parquet(f"{folder}/filed")
 
     visits = _calibrate(filed, tree, size, k, recall, trials, seed)
+    counts = filed.groupBy("leaf").agg(F.count("*").alias("n")).toArrow()
+    held = np.zeros(int(tree.leaf.max()) + 1, np.int64)
+    held[counts.column("leaf").to_numpy()] = counts.column("n").to_numpy()
+    places = filed.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample).select("vec_id", "leaf").toArrow().sort_by("vec_id")
+    known_leaves = places.column("leaf").to_numpy()[np.searchsorted(places.column("vec_id").to_numpy(), known_ids)]
+    shared = spark.sparkContext.broadcast((tree, held, known_ids, known, known_leaves))  # bounded by ``sample``
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, sample_ids, sample_vectors = shared.value
+        tree, held, sample_ids, sample_vectors, sample_leaves = shared.value
+        members = np.split(np.argsort(sample_leaves, kind="stable"), np.cumsum(np.bincount(sample_leaves, minlength=len(held)))[:-1])
         for batch in batches:
-            for part in (batch.slice(i, 512) for i in range(0, len(batch), 512)):
-                queries, ids = _matrix(part.column("embedding"), size), part.column("vec_id").to_numpy()
-                promise = queries.astype(np.float32) @ tree.centres.T
-                leaves = [tree.visits(p, visits) for p in promise]
-                # The best of the sample are candidates already, and a worse score cannot matter.
-                q, v, score = _best(queries, ids, np.full(len(ids), -np.inf), sample_vectors, sample_ids, k)
-                first = np.searchsorted(q, np.arange(len(ids) + 1))
-                floor = np.array([score[b - 1] if b - a == k else -np.inf for a, b in zip(first[:-1], first[1:], strict=True)])
-                known = pa.ListArray.from_arrays(first.astype(np.int32), pa.StructArray.from_arrays(
-                    [pa.array(sample_ids[v]), pa.array(score)], names=["vec_id", "score"]))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("vec_id"), part.column("embedding"), pa.array(floor), pa.array(leaves, pa.list_(pa.int64())), known],
-                    names=["vec_id", "embedding", "floor", "leaves", "known"])
+            queries, ids = _matrix(batch.column("embedding"), size), batch.column("vec_id").to_numpy()
+            leaves, floors = [], []
+            for query, own, promise in zip(queries, ids, queries.astype(np.float32) @ tree.centres.T, strict=True):
+                leaves.append(tree.visits(promise, visits, held, k + 1))  # one may be the query itself
+                # These leaves hold k vectors as good as the best k of their sample; a worse score cannot matter.
+                near = np.concatenate([members[leaf] for leaf in leaves[-1]])
+                score = sample_vectors[near[sample_ids[near] != own]] @ query
+                floors.append(np.partition(score, -k)[-k] if len(score) >= k else -np.inf)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("vec_id"), batch.column("embedding"), pa.array(floors, pa.float64()), pa.array(leaves, pa.list_(pa.int64()))],
+                names=["vec_id", "embedding", "floor", "leaves"])
 
     (filed.where("asked").select("vec_id", "embedding")
-     .mapInArrow(route, "vec_id long, embedding array<double>, floor double, leaves array<long>, "
-                        "known array<struct<vec_id:long,score:double>>").write.parquet(f"{folder}/asked"))
-    routed = spark.read.parquet(f"{folder}/asked")
-    asked = routed.select("vec_id", "embedding", "floor", F.explode("leaves").alias("leaf"))
+     .mapInArrow(route, "vec_id long, embedding array<double>, floor double, leaves array<long>").write.parquet(f"{folder}/asked"))
+    asked = spark.read.parquet(f"{folder}/asked").select("vec_id", "embedding", "floor", F.explode("leaves").alias("leaf"))
     # A crowded leaf is dealt into blocks, and so are the queries that visit it.
     blocks = (filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
               .join(asked.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "leaf"))
@@ -203,8 +208,6 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, recall: floa
 
     found = (rows.unionByName(questions).groupBy("leaf", "block", "part")
              .applyInPandas(search, "query_id long, vec_id long, score double"))
-    known = routed.select(F.col("vec_id").alias("query_id"), F.explode("known").alias("known")).select("query_id", "known.*")
-    found = found.unionByName(known).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
@@ -232,6 +235,6 @@ def _calibrate(filed: DataFrame, tree: VectorTree, size: int, k: int, recall: fl
     promise = queries.astype(np.float32) @ tree.centres.T
     turn = np.zeros((len(ids), leaves), np.int64)
     for i, p in enumerate(promise):
-        turn[i, tree.visits(p, leaves)] = np.arange(leaves)
+        turn[i, tree.visits(p, leaves, np.zeros(leaves, np.int64), 0)] = np.arange(leaves)
     needed = np.sort(turn[truth["query"], truth["leaf"]])
     return int(needed[max(math.ceil(recall * len(needed)) - 1, 0)]) + 1 if len(needed) else 1

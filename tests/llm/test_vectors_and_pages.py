@@ -55,6 +55,22 @@ def test_nearest_vectors(spark, rows):
     assert vector_tree.nearest_vectors(spark.createDataFrame([], DDL), "true").count() == 0
 
 
+def test_neighbours_come_from_the_leaves_visited(spark):
+    """Also where the tree was fitted on the whole table; ``k`` are found even if one leaf has fewer."""
+    matrix = np.random.default_rng(7).standard_normal((1500, 16))
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>")
+    score = matrix @ matrix.T
+    np.fill_diagonal(score, -np.inf)
+    share = {}
+    for k, recall in ((10, 0.3), (10, 0.96), (150, 0.01)):
+        found = {}
+        for r in vector_tree.nearest_vectors(vectors, "vec_id % 20 = 0", k, recall=recall).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        assert len(found) == 75 and all(len(ids) == k for ids in found.values())
+        share[k, recall] = np.mean([len(ids & set(np.argsort(-score[i])[:k])) / k for i, ids in found.items()])
+    assert 0.3 <= share[10, 0.3] < 0.9 and 0.96 <= share[10, 0.96]
+
+
 def test_archives_give_back_every_page(spark):
     noise = np.random.default_rng(5).integers(32, 127, 17_000_000).astype(np.uint8).tobytes().decode()
     html = {1: "<p>é</p>", 5: None, 6: "", 7: "<p>é</p>", 8: "a\r\n\r\nb\x00", 9: "<p>é</p>", 12: "<p>only</p>\r\n\r\n", 20: noise}
