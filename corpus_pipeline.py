@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.mixing import mix_documents
+from tessera.llm.mixing import mix_documents, with_row_ids
 from tessera.llm.packing import pack
 from tessera.llm.quality import score_quality, train_quality
 from tessera.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, held_out, tokenizer_path
@@ -25,10 +25,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its runs of five words."""
-    groups = shingle_components(docs, shingle=5, percent=80)
-    extra = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group that shares four fifths of its runs of five words.
+    Rows that repeat a ``doc_id`` with another text are documents of their own."""
+    rows = with_row_ids(docs, distinct=True)
+    groups = shingle_components(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=5, percent=80)
+    extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,20 +119,44 @@ def plan_mix(documents: DataFrame, weights: list[float], most: float = 3.0, bloc
                     "pieces"))
 
 
+def with_row_ids(documents: DataFrame, distinct: bool = False) -> DataFrame:
+    """``documents`` with ``_row``, an id that no two rows share: the ``doc_id``, or for further rows
+    of the same one a hash above 2**62, so that they come last. The same rows get the same ids in
+    any order of rows. ``distinct`` keeps one row per ``doc_id`` and text."""
+    spark = documents.sparkSession
+    folder = new_work_folder(spark, "row-ids")
+    (documents.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null")
+     .select("doc_id").write.parquet(f"{folder}/repeated"))
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    own = F.col("doc_id").cast("long")
+    if repeated.isEmpty():
+        return documents.withColumn("_row", own)
+    order = F.xxhash64(*[F.col(f"`{name}`") for name in documents.columns])
+    several = documents.join(repeated, "doc_id", "left_semi")
+    if distinct:
+        same = Window.partitionBy("doc_id", "text").orderBy(order)
+        several = several.withColumn("_row", F.row_number().over(same)).where("_row = 1").drop("_row")
+    several = several.withColumn("_row", F.row_number().over(Window.partitionBy("doc_id").orderBy(order)))
+    late = F.shiftrightunsigned(F.xxhash64("doc_id", "_row"), 2).bitwiseOR(F.lit(1 << 62))
+    return (documents.join(repeated, "doc_id", "left_anti").withColumn("_row", own)
+            .unionByName(several.withColumn("_row", F.when(F.col("_row") == 1, own).otherwise(late))))
+
+
 def mix_documents(documents: DataFrame, weights: list[float], **settings) -> DataFrame:
     """The mixed corpus itself: ``documents`` with the columns it has, a row per taken piece. A
     piece that is not the whole text holds its words and the white space before each.
 
-    ``settings`` are those of :func:`plan_mix`, and so are the rules for odd rows. A column
-    ``n_chars`` is set to the piece's length.
+    ``settings`` are those of :func:`plan_mix`, and so are the rules for odd rows, but rows that
+    repeat a ``doc_id`` are documents of their own. A column ``n_chars`` is set to the piece's length.
     """
-    plan = (plan_mix(documents, weights, **settings).where("taken > 0")
+    rows = with_row_ids(documents)
+    plan = (plan_mix(rows.select(F.col("_row").alias("doc_id"), "source", "text"), weights, **settings).where("taken > 0")
             .select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("pieces").alias("_piece")))
     words = F.split("text", _AFTER_WORD)
     first, count = F.col("_piece.from"), F.col("_piece.to") - F.col("_piece.from")
     text = F.when(count == F.col("_size"), F.col("text")).otherwise(
         F.array_join(F.slice(words, (first + 1).cast("int"), count.cast("int")), ""))
-    mixed = documents.join(plan, F.col("doc_id") == F.col("_id")).withColumn("text", text)
+    mixed = rows.join(plan, F.col("_row") == F.col("_id")).withColumn("text", text)
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(*documents.columns)
