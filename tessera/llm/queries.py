@@ -6,16 +6,19 @@ Every function takes a session and a folder that holds ``<table>.parquet``.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.licenses import scan_licenses
+from tessera.llm.manifest import prove_rows
 from tessera.llm.mixing import plan_mix
 from tessera.llm.packing import pack
 from tessera.llm.quality import score_quality, train_quality
 from tessera.llm.secret_scan import BASE_RULES, find_secrets
 from tessera.llm.sentence_dedup import repeated_sentences
+from tessera.llm.shards import shard_documents
 from tessera.llm.shingle_join import shingle_components
 from tessera.llm.vector_codes import link_vectors
 from tessera.llm.vector_tree import nearest_vectors
@@ -107,3 +110,22 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     base = F.filter("_spans", lambda s: s["place"] < len(BASE_RULES))
     return found.select("doc_id", *[count(rule.kind) for rule in BASE_RULES], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("_spans")).alias("spans"))
+
+
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in 40 shards of nearly equal bytes."""
+    dealt = shard_documents(_read(spark, folder, "documents").select("doc_id", "text"), 40, new_work_folder(spark, "shards"))
+    return dealt.select("document.doc_id", "size", F.crc32(F.coalesce("document.text", F.lit(""))).alias("text_crc32"),
+                        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A hash tree per language over all documents, and whether each document still agrees with it
+    after every third one, by a hash of its id, had its text put in lower case."""
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0,
+                     F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    proven = prove_rows(_read(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                        group="lang", order="doc_id", received={"text": changed})
+    siblings = F.array_join(F.transform("proof", lambda side: F.concat(side["left"], side["right"])), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         "folded_root", "verified")
