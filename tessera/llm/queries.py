@@ -16,6 +16,7 @@ from tessera.llm.manifest import prove_rows
 from tessera.llm.mixing import plan_mix
 from tessera.llm.packing import pack
 from tessera.llm.quality import score_quality, train_quality
+from tessera.llm.ranked_search import build_index, search_index
 from tessera.llm.secret_scan import BASE_RULES, find_secrets
 from tessera.llm.sentence_dedup import repeated_sentences
 from tessera.llm.shards import shard_documents
@@ -129,3 +130,9 @@ def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
     siblings = F.array_join(F.transform("proof", lambda side: F.concat(side["left"], side["right"])), "")
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                          "folded_root", "verified")
+
+
+def documents_ranked_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, word by word."""
+    index = build_index(_read(spark, folder, "documents"), new_work_folder(spark, "term-index"))
+    return search_index(index, _read(spark, folder, "benchmark"), 20)

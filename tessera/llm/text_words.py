@@ -79,8 +79,9 @@ def texts_of(column: pa.Array) -> Iterator[Texts]:
         first = last
 
 
-def words_of(texts: Texts, word_bytes: np.ndarray, lower: bool = True) -> Words:
-    """The longest runs of ``word_bytes`` in each row; ``lower`` folds A-Z before hashing."""
+def words_of(texts: Texts, word_bytes: np.ndarray, lower: bool = True, hashed: bool = True) -> Words:
+    """The longest runs of ``word_bytes`` in each row; ``lower`` folds A-Z before hashing. Without
+    ``hashed``, ``code`` stays empty."""
     inside = word_bytes[texts.data]
     n = len(inside)
     if not inside.any():
@@ -92,6 +93,9 @@ def words_of(texts: Texts, word_bytes: np.ndarray, lower: bool = True) -> Words:
     starts = np.flatnonzero(inside & (~before | first_byte[:-1]))
     after = np.concatenate((inside[1:], [False]))
     ends = np.flatnonzero(inside & (~after | first_byte[1:])) + 1
+    row = np.searchsorted(texts.offsets, starts, side="right") - 1
+    if not hashed:
+        return Words(row, starts, ends, np.zeros(0, np.uint64))
     lengths = ends - starts
     data = texts.data[inside]
     codes = _BYTE_CODES[_LOWER[data] if lower else data]
@@ -100,7 +104,7 @@ def words_of(texts: Texts, word_bytes: np.ndarray, lower: bool = True) -> Words:
     with np.errstate(over="ignore"):
         powers = np.cumprod(np.full(int(lengths.max()), _STEP))
         code = mix(np.add.reduceat(codes * powers[place], first))
-    return Words(np.searchsorted(texts.offsets, starts, side="right") - 1, starts, ends, code)
+    return Words(row, starts, ends, code)
 
 
 def word_codes(words: list[str]) -> np.ndarray:
