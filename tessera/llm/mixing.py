@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tessera.llm.columns import set_aside
 from tessera.operators.keys import assign_dense_keys
 from tessera.session import new_work_folder
 
@@ -69,7 +70,7 @@ def _quotas(shards: DataFrame, block_words: int) -> DataFrame:
             .select("shard", "words", (F.col("sure") + F.coalesce("won", F.lit(0))).alias("quota")))
 
 
-def plan_mix(documents: DataFrame, weights: list[float], most: float = 3.0, block_words: int = 64,
+def plan_mix(documents: DataFrame, weights: list[float], most: float = 3.0, block_words: int | None = None,
              shard_words: int = 250_000, seed: int = 0) -> DataFrame:
     """One row per document: ``doc_id``, ``source``, ``size`` (words, ended by white space),
     ``source_size``, ``target`` (its source's), ``taken`` (words the mix takes, repeats counted)
@@ -79,8 +80,8 @@ def plan_mix(documents: DataFrame, weights: list[float], most: float = 3.0, bloc
     A source takes its target to within half a block per shard, and no document is taken more
     than ``most`` times (a whole number). The same rows, parameters and seed give the same mix in any order of rows.
     Null and empty texts have size 0 and are not taken; rows that repeat a ``doc_id`` must be made
-    distinct first. With fewer than ``block_words`` words in all, nothing is taken. Other columns
-    are ignored, whatever their names; an empty table gives an empty result.
+    distinct first. Blocks have ``block_words`` words; by default 64, or fewer where the smallest
+    target is below 6400, so that small sources get their share too. Other columns are ignored, whatever their names; an empty table gives an empty result.
     """
     spark, rounds = documents.sparkSession, int(most)
     folder = new_work_folder(spark, "mixing")
@@ -91,6 +92,9 @@ def plan_mix(documents: DataFrame, weights: list[float], most: float = 3.0, bloc
     targets = _targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, rounds)
     targets.write.parquet(f"{folder}/targets")
     targets = spark.read.parquet(f"{folder}/targets").withColumnRenamed("source", "of")
+    if block_words is None:
+        smallest = targets.where("target > 0").agg(F.min("target")).first()[0] or 1
+        block_words = int(min(max(smallest // 100, 1), 64))
     number = F.pmod("order", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)))
     dealt = (sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("shard", F.struct("source", number.alias("number"))))
@@ -149,6 +153,7 @@ def mix_documents(documents: DataFrame, weights: list[float], **settings) -> Dat
     ``settings`` are those of :func:`plan_mix`, and so are the rules for odd rows, but rows that
     repeat a ``doc_id`` are documents of their own. A column ``n_chars`` is set to the piece's length.
     """
+    documents, restored = set_aside(documents)
     rows = with_row_ids(documents)
     plan = (plan_mix(rows.select(F.col("_row").alias("doc_id"), "source", "text"), weights, **settings).where("taken > 0")
             .select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("pieces").alias("_piece")))
@@ -159,4 +164,4 @@ def mix_documents(documents: DataFrame, weights: list[float], **settings) -> Dat
     mixed = rows.join(plan, F.col("_row") == F.col("_id")).withColumn("text", text)
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.select(*documents.columns)
+    return mixed.select(*restored)

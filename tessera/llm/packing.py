@@ -18,6 +18,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.session import new_work_folder
 
@@ -41,11 +42,25 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The text's ids. The fast encoder gives up on white space of about a million characters in a
+    row; such texts go to the slower one, which reads the same file and gives the same ids."""
+    try:
+        return load_encoding(path).encode(text, allowed_special="all")
+    except ValueError:
+        return _patient_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """``doc_id``, ``tokens`` (little-endian unsigned 32-bit ids, ``end_id`` last), their number
     ``n``, the input partition ``part``, and ``before``, the tokens that precede it there."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, before = load_encoding(tokenizer), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         rows: list[tuple] = []
         held = 0
@@ -59,7 +74,7 @@ def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = token_ids(text.as_py() or "", tokenizer)
                 tokens = np.array(ids, "<u4").tobytes() + end
                 rows.append((doc_id.as_py(), tokens, len(ids) + 1, before))
                 before += len(ids) + 1

@@ -125,7 +125,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``documents`` with ``_score``, the chance that a text is of class 1.
 
     The whole text counts and nothing else. Null and empty texts get the model's score for no
-    evidence. Repeated rows are scored alike; other columns are kept, whatever their names.
+    evidence. Repeated rows are scored alike; other columns are kept, but one named ``_score`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

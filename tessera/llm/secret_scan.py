@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import set_aside
 from tessera.storage import TableStore
 
 
@@ -134,9 +135,10 @@ def redact_secrets(documents: DataFrame, folder: str, fresh: bool = False, mark:
     def finish(state: Column) -> Column:
         return F.concat(state["text"], F.substring("text", (state["at"] + 1).cast("int"), F.lit(2**31 - 1)))
 
+    documents, restored = set_aside(documents)
     found = find_secrets(documents, folder, fresh)
     clean = F.when(F.size("_spans") > 0, F.aggregate("_spans", start, step, finish)).otherwise(F.col("text"))
     out = found.withColumn("text", clean)
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+    return out.select(*restored)
