@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import set_aside
 from tessera.llm.mixing import mix_documents, with_row_ids
 from tessera.llm.packing import pack
 from tessera.llm.quality import score_quality, train_quality
@@ -21,16 +22,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that the classifier, learned from the labelled ones, takes for low quality."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     model = train_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    return score_quality(docs, model).where(F.col("_score") >= QUALITY_THRESHOLD).select(*docs.columns)
+    docs, restored = set_aside(docs)
+    return score_quality(docs, model).where(F.col("_score") >= QUALITY_THRESHOLD).select(*restored)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its runs of five words.
     Rows that repeat a ``doc_id`` with another text are documents of their own."""
+    docs, restored = set_aside(docs)
     rows = with_row_ids(docs, distinct=True)
     groups = shingle_components(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=5, percent=80)
     extra = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
+    return rows.join(extra, "_row", "left_anti").select(*restored)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
