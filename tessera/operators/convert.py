@@ -79,10 +79,21 @@ def registry_column_counts(registry: DataFrame) -> DataFrame:
         F.count_distinct("column_position").alias("n"))
 
 
+def once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with ``value`` as column ``name``, worked out once per row. As the output of a
+    generator it is not copied into the expressions and filters that use it."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def part_lines(lines: DataFrame) -> DataFrame:
+    """Lines of ``part-*`` files."""
+    return lines.where(F.col("file_name").startswith(DATA_FILE_PREFIX))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines of ``part-*`` files, with ``fields`` split from the line minus a trailing CR."""
-    return (lines.where(F.col("file_name").startswith(DATA_FILE_PREFIX))
-            .withColumn("fields", split_doubled_quote(drop_trailing_cr(F.col("line")))))
+    return once(part_lines(lines), "fields",
+                split_doubled_quote(drop_trailing_cr(F.col("line"))))
 
 
 def typed_value(raw: Column, spark_type: str) -> Column:
@@ -122,8 +133,10 @@ def parse_dataset(lines: DataFrame, columns: list[RegistryColumn],
     ``types`` overrides the Spark type per column name (for inferred conversion).
     """
     values, reason = line_values(columns, types)
-    return data_lines(lines).select("dataset", "file_name", "line_no", "line",
-                                    values.alias("_v"), reason.alias("reason"))
+    parsed = once(data_lines(lines), "parsed", F.struct(values.alias("values"), reason.alias("reason")))
+    kept = [c for c in ("line_id", "fields") if c in parsed.columns]
+    return parsed.select("dataset", "file_name", "line_no", "line", *kept,
+                         F.col("parsed.values").alias("_v"), F.col("parsed.reason").alias("reason"))
 
 
 def converted(parsed: DataFrame, columns: list[RegistryColumn]) -> DataFrame:
@@ -171,7 +184,7 @@ def inferred_types(lines: DataFrame, registry: DataFrame) -> DataFrame:
     kind = (F.when(F.coalesce(F.col("values"), F.lit(0)) == 0, F.lit("string"))
             .when(F.col("all_int"), F.lit("bigint"))
             .when(F.col("all_dec"), F.lit("double")).otherwise(F.lit("string")))
-    present = data_lines(lines).select("dataset").distinct()
+    present = part_lines(lines).select("dataset").distinct()
     first = F.min(F.struct("column_name", "data_type"))
     reg = (registry.groupBy("dataset", "column_position").agg(first.alias("e"))
            .select("dataset", "column_position", "e.column_name", "e.data_type")

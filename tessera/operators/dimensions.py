@@ -87,15 +87,19 @@ def new_members(existing: DataFrame, rows: DataFrame, spec: DimensionSpec) -> Da
             .join(existing.select(spec.business_key), spec.business_key, "left_anti"))
 
 
-def attribute_conflicts(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Business keys seen with more than one distinct non-null attribute value, the number of
-    values, and the value the dimension keeps. Only for single-attribute dimensions."""
-    (attr,) = spec.attributes
-    keyed = rows.where(F.col(spec.business_key).isNotNull())
-    counted = (keyed.where(F.col(attr).isNotNull()).groupBy(spec.business_key)
-               .agg(F.count_distinct(attr).alias("names")).where(F.col("names") > 1))
-    return counted.join(members(rows, spec), spec.business_key, "inner").select(
-        F.col(spec.business_key).alias("business_key"), "names", F.col(attr).alias("chosen"))
+def attribute_conflicts(rows: DataFrame, specs: dict[str, DimensionSpec]) -> DataFrame:
+    """Business keys seen with more than one distinct non-null attribute value: the ``dimension``'s
+    name in ``specs``, the number of values, and the one that the dimension keeps. Only for dimensions
+    with one attribute.
+
+    Each row is read once, for all dimensions. Equal names are put together before the keys are, so a
+    key with many rows costs one row per name and task."""
+    entries = [F.struct(F.lit(name).alias("dimension"), F.col(s.business_key).alias("business_key"),
+                        F.col(s.attributes[0]).alias("name"), F.col(s.order_by).alias("at")) for name, s in specs.items()]
+    names = (rows.select(F.inline(F.array(*entries))).where(F.col("business_key").isNotNull())
+             .groupBy("dimension", "business_key", "name").agg(F.max("at").alias("at")))
+    return (names.groupBy("dimension", "business_key")
+            .agg(F.count("name").alias("names"), F.max(F.struct("at", "name"))["name"].alias("chosen")).where("names > 1"))
 
 
 def upsert_keeping_latest(existing: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.identifiers import is_well_formed_date_id
@@ -70,14 +70,26 @@ def late_rows(staged: DataFrame, marks: DataFrame) -> DataFrame:
     """Staged rows whose date a mark had already passed when their file landed.
 
     A row is late for mark row k when its Date_ID is well-formed, at most k.last_load, and its
-    file landed after k.set_at. ``passed_mark`` is the smallest such ``last_load``. The mark
-    table is small (one row per extract), so it is joined by a broadcast whose size is bounded
-    by the number of extracts ever run.
+    file landed after k.set_at. ``passed_mark`` is the smallest such ``last_load``.
+
+    Each date label has a short sorted list of the marks that can be its ``passed_mark``: later ones
+    count only if they were set earlier. There are at most 100,000 labels, so these lists meet the rows
+    by an equality join, and each row picks the first mark set before its file landed.
     """
-    k = marks.select(F.col("last_load").alias("k_last_load"), F.col("set_at").alias("k_set_at"))
-    rows = staged.where(is_well_formed_date_id(F.col("Date_ID")))
-    joined = rows.join(F.broadcast(k), (F.col("Date_ID") <= F.col("k_last_load"))
-                       & (F.col("file_time") > F.col("k_set_at")), "inner")
-    return (joined.groupBy("source_file", "line_no", "file_time", "Date_ID", "Revenue")
-            .agg(F.min("k_last_load").alias("passed_mark"))
-            .select("source_file", "line_no", "file_time", "Date_ID", "passed_mark", "Revenue"))
+    in_order = (marks.groupBy("last_load").agg(F.min("set_at").alias("set_at"))
+               .agg(F.sort_array(F.collect_list(F.struct("last_load", "set_at"))).alias("marks")))
+    label = F.format_string("DT%05d", "id")
+
+    def add(kept: Column, mark: Column) -> Column:
+        useful = (F.size(kept) == 0) | (mark["set_at"] < F.element_at(kept, -1)["set_at"])
+        return F.when(useful, F.concat(kept, F.array(mark))).otherwise(kept)
+
+    ahead = F.filter("marks", lambda mark: mark["last_load"] >= F.col("label"))
+    none = F.array().cast("array<struct<last_load: string, set_at: timestamp_ntz>>")
+    passing = (in_order.select("marks", F.explode(F.sequence(F.lit(0), F.lit(99_999))).alias("id"))
+               .select(label.alias("label"), "marks")
+               .select("label", F.aggregate(ahead, none, add).alias("passing")).where(F.size("passing") > 0))
+    found = F.get(F.filter("passing", lambda mark: mark["set_at"] < F.col("file_time")), F.lit(0))["last_load"]
+    return (staged.join(F.broadcast(passing), F.col("Date_ID") == F.col("label"))
+            .select("source_file", "line_no", "file_time", "Date_ID", found.alias("passed_mark"), "Revenue")
+            .where("passed_mark is not null"))

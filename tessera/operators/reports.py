@@ -6,7 +6,7 @@ dealer holding a large share of the rows adds one partial row per task, not a ho
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.dimensions import BRANCH, MODEL, DimensionSpec
@@ -138,3 +138,48 @@ def layer_totals(layers: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(f)
     return out
 
+
+
+def restated_figures(before: DataFrame, after: DataFrame, dates: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per Date_ID and Branch_ID whose revenue, units or number of sales differ between two versions
+    of the fact: the figures of both. Each version's rows are added up first, so only one row per
+    date and branch meets the dimensions."""
+    figures = {"revenue": "Revenue", "units": "Units_Sold"}
+
+    def sums(when: str) -> list[Column]:
+        mine = F.col("when") == when
+        return ([F.coalesce(F.sum(F.when(mine, F.col(c))), F.lit(0)).alias(f"{name}_{when}") for name, c in figures.items()]
+                + [F.count_if(mine).alias(f"sales_{when}")])
+
+    keys = ["dim_date_key", "dim_branch_key"]
+    both = (before.select(*keys, *figures.values(), F.lit("before").alias("when"))
+            .unionByName(after.select(*keys, *figures.values(), F.lit("after").alias("when"))))
+    totals = both.groupBy(*keys).agg(*sums("before"), *sums("after"))
+    changed = " or ".join(f"{name}_before <> {name}_after" for name in [*figures, "sales"])
+    return (totals.where(changed).join(dates, "dim_date_key", "left").join(branches, "dim_branch_key", "left")
+            .select("Date_ID", "Branch_ID", *[f"{name}_{when}" for name in [*figures, "sales"] for when in ("before", "after")]))
+
+
+def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``key`` and ``usual``, the smallest of its values that at least half of its rows do not exceed.
+
+    A sketch first brackets the median within a thousandth of the key's rows, and only values inside
+    the bracket are ranked, so a key that holds a large part of all rows never meets in one task.
+    """
+    bracket = rows.groupBy(key).agg(F.percentile_approx(value, [0.4995, 0.5005], 10000).alias("b"), F.count("*").alias("n"))
+    near = rows.join(bracket, key).where(F.col(value) <= F.col("b")[1])
+    # All values below the bracket count as one, which cannot be the median.
+    below = F.col(value) < F.col("b")[0]
+    counts = near.groupBy(key, F.when(~below, F.col(value)).alias("usual")).agg(F.count("*").alias("c"), F.first("n").alias("n"))
+    upwards = Window.partitionBy(key).orderBy(F.col("usual").asc_nulls_first())
+    reached = counts.withColumn("upto", F.sum("c").over(upwards)).where("usual is not null and 2 * upto >= n")
+    return reached.groupBy(key).agg(F.min("usual").alias("usual"))
+
+
+def far_from_usual(silver: DataFrame) -> DataFrame:
+    """Rows whose revenue per unit is less than half or more than twice the median of their model,
+    where that median is above 0."""
+    rows = silver.where("Model_ID is not null and RevPerUnit is not null")
+    usual = exact_medians(rows.select("Model_ID", "RevPerUnit"), "Model_ID", "RevPerUnit").where("usual > 0")
+    return (rows.join(usual, "Model_ID").where("RevPerUnit < usual / 2 or RevPerUnit > usual * 2")
+            .select("source_file", "line_no", "Model_ID", "Revenue", "Units_Sold", "RevPerUnit", "usual"))

@@ -6,7 +6,7 @@ reason (Spark readers skip folders starting with ``_``, so rejects never mix wit
 
 ``convert_all`` parses all datasets in one projection, where each line takes the columns of its own
 dataset and becomes JSON text with the built-in ``to_json`` (null fields kept). One job writes the
-rejects and one the rows, partitioned by dataset and source file; row counts per dataset are
+rows and one the rejects, partitioned by dataset and source file; row counts per dataset are
 observed while writing. If a job fails, each dataset is converted by its own job into the same
 folders, so one dataset's failure cannot stop the others.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import convert as conv
+from tessera.storage import delete_folder
 
 STATUS_DDL = "dataset string, status string, rows_written bigint, rows_rejected bigint, error string"
 REJECT_DDL = "dataset string, file_name string, line_no int, reason string, line string"
@@ -51,8 +52,9 @@ def parse_together(lines: DataFrame, columns: dict[str, list[conv.RegistryColumn
         here = F.col("dataset") == F.lit(name)
         record = F.when(here, F.to_json(values, conv.JSON_WRITING)).otherwise(record)
         reason = F.when(here, why).otherwise(reason)
-    rows = conv.data_lines(lines.where(F.col("dataset").isin(names)))
-    return rows.select("dataset", "file_name", "line_no", "line", reason.alias("reason"), record.alias("value"))
+    rows = conv.once(conv.data_lines(lines.where(F.col("dataset").isin(names))), "parsed",
+                     F.struct(reason.alias("reason"), record.alias("value")))
+    return rows.select("dataset", "file_name", "line_no", "line", "parsed.reason", "parsed.value")
 
 
 def _observed(names: list[str]) -> list:
@@ -60,37 +62,40 @@ def _observed(names: list[str]) -> list:
     return [F.count(F.when(F.col("dataset") == F.lit(n), F.lit(1))).alias(f"n{i}") for i, n in enumerate(names)]
 
 
-def _write_rejects_together(parsed: DataFrame, names: list[str], target: str) -> dict[str, int]:
-    seen = Observation("rejected_all")
-    (conv.rejected(parsed).observe(seen, *_observed(names)).write.mode("errorifexists")
-     .option("ignoreNullFields", "false").partitionBy("dataset").json(f"{target.rstrip('/')}/_rejects"))
-    return {n: seen.get[f"n{i}"] for i, n in enumerate(names)}
-
-
 def _write_rows_together(parsed: DataFrame, names: list[str], target: str) -> dict[str, int]:
-    """Only called after the rejects were written, which fails for a target that is in use."""
     seen = Observation("written_all")
     rows = parsed.where(F.col("reason").isNull()).select("dataset", F.col("file_name").alias("source_file"), "value")
-    (rows.observe(seen, *_observed(names)).write.mode("append")
+    (rows.observe(seen, *_observed(names)).write.mode("errorifexists")
      .partitionBy("dataset", "source_file").text(target.rstrip("/")))
     return {n: seen.get[f"n{i}"] for i, n in enumerate(names)}
 
 
+def _write_rejects_together(parsed: DataFrame, names: list[str], target: str) -> dict[str, int]:
+    seen = Observation("rejected_all")
+    (conv.rejected(parsed).observe(seen, *_observed(names)).write.mode("errorifexists")
+     .option("ignoreNullFields", "false").partitionBy("dataset").json(f"{target.rstrip('/')}/_rejects"))
+    return {n: seen.get[f"n{i}"] for i, n in enumerate(names)}
+
+
 def convert_dataset(lines: DataFrame, columns: list[conv.RegistryColumn], dataset: str,
                     target: str, types: dict[str, str] | None = None,
-                    rejects_written: int | None = None) -> DatasetResult:
+                    written: int | None = None) -> DatasetResult:
     """Convert one dataset's part files; rows written and rejected are counted while writing
-    (``observe``), so no extra pass is needed. ``rejects_written``: the number of rejects, if this
-    run has written them already."""
+    (``observe``), so no extra pass is needed. ``written``: the number of rows, if this run has written
+    them already. If the rejects cannot be written, the rows of this run go too."""
     parsed = conv.parse_dataset(lines.where(F.col("dataset") == F.lit(dataset)), columns, types)
     written_obs, rejected_obs = Observation(f"written_{dataset}"), Observation(f"rejected_{dataset}")
     good = conv.converted(parsed, columns).observe(written_obs, F.count(F.lit(1)).alias("n"))
     bad = conv.rejected(parsed).drop("dataset").observe(rejected_obs, F.count(F.lit(1)).alias("n"))
-    conv.write_json_lines(good, dataset_folder(target, dataset))
-    if rejects_written is None:
+    if written is None:
+        conv.write_json_lines(good, dataset_folder(target, dataset))
+        written = written_obs.get["n"]
+    try:
         bad.write.mode("errorifexists").option("ignoreNullFields", "false").json(rejects_folder(target, dataset))
-        rejects_written = rejected_obs.get["n"]
-    return DatasetResult(dataset, "converted", written_obs.get["n"], rejects_written)
+    except Exception:
+        delete_folder(lines.sparkSession, dataset_folder(target, dataset))
+        raise
+    return DatasetResult(dataset, "converted", written, rejected_obs.get["n"])
 
 
 def convert_all(spark: SparkSession, lines: DataFrame, registry: DataFrame, target: str,
@@ -104,8 +109,9 @@ def convert_all(spark: SparkSession, lines: DataFrame, registry: DataFrame, targ
     is not converted writes nothing.
     """
     columns = conv.registry_columns(registry)
-    with_files = {r[0] for r in conv.data_lines(lines).select("dataset").distinct().collect()}
-    seen = {r[0] for r in lines.select("dataset").distinct().collect()} | set(columns)
+    is_part = F.col("file_name").startswith(conv.DATA_FILE_PREFIX)
+    present = {r[0]: r[1] for r in lines.groupBy("dataset").agg(F.bool_or(is_part)).collect()}
+    with_files, seen = {name for name, has in present.items() if has}, set(present) | set(columns)
     names = sorted(seen) if not datasets else list(datasets)
     results = {}
     for name in names:
@@ -116,19 +122,19 @@ def convert_all(spark: SparkSession, lines: DataFrame, registry: DataFrame, targ
         elif repeated := conv.repeated_names(columns[name]):
             results[name] = DatasetResult(name, "failed", error=f"the registry repeats columns {', '.join(repeated)}")
     runnable = [n for n in names if n not in results]
-    rejects: dict[str, int] = {}
+    written: dict[str, int] = {}
     try:
         if runnable:
             parsed = parse_together(lines, columns, runnable, types or {})
-            rejects = _write_rejects_together(parsed, runnable, target)
             written = _write_rows_together(parsed, runnable, target)
+            rejects = _write_rejects_together(parsed, runnable, target)
             results |= {n: DatasetResult(n, "converted", written[n], rejects[n]) for n in runnable}
     except Exception:
         # Find and isolate the failing dataset: one job per dataset, into the same folders.
         for name in runnable:
             try:
                 results[name] = convert_dataset(lines, columns[name], name, target,
-                                                (types or {}).get(name), rejects.get(name))
+                                                (types or {}).get(name), written.get(name))
             except Exception as exc:
                 results[name] = DatasetResult(name, "failed", error=str(exc))
     results = [results[n] for n in names]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.csv_fields import drop_trailing_cr
 from tessera.operators import convert as conv
+from tessera.operators import retail_reports
 from tessera.plans import converter
 from tessera.session import new_work_folder
 from tessera.sources.tables import read_table
@@ -62,7 +63,7 @@ def converted_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, converted rows and rejected lines per part file, from the written output."""
     lines, _ = _inputs(spark, folder)
     target, status, columns = _convert_everything(spark, folder)
-    per_file = (conv.data_lines(lines).where(F.col("dataset").isin(list(columns)))
+    per_file = (conv.part_lines(lines).where(F.col("dataset").isin(list(columns)))
                 .groupBy("dataset", "file_name").agg(F.count(F.lit(1)).alias("lines")))
     written = None
     for row in status.where(F.col("status") == "converted").collect():
@@ -169,3 +170,30 @@ def retail_order_totals(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
                       F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
                       F.coalesce("total", F.lit(0.0)).cast("double").alias("total"))
+
+
+def _distinct_rows(spark: SparkSession, folder: str, *datasets: str) -> dict[str, DataFrame]:
+    """Converted rows of each dataset; rows equal in everything but their file count once."""
+    lines, registry = _inputs(spark, folder)
+    columns = conv.registry_columns(registry)
+    return {d: _converted_rows(lines, columns, d).drop("source_file").distinct() for d in datasets}
+
+
+def retail_department_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered items, quantity and amount per month, department and category."""
+    return retail_reports.department_sales(**_distinct_rows(
+        spark, folder, "order_items", "orders", "products", "categories", "departments"))
+
+
+def retail_order_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON document per order with its customer and items inside, written and read back."""
+    documents = retail_reports.order_documents(**_distinct_rows(
+        spark, folder, "orders", "customers", "order_items", "products"))
+    target = new_work_folder(spark, "order-documents")
+    documents.write.options(**conv.JSON_WRITING).json(target)
+    return spark.read.schema(documents.schema).options(**conv.JSON_READING).json(target)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that customers order together, with their lift."""
+    return retail_reports.bought_together(_distinct_rows(spark, folder, "order_items")["order_items"])

@@ -21,9 +21,10 @@ from tessera.operators import reports, sketches
 from tessera.operators import staging as staging_ops
 from tessera.operators.dimensions import (ALL_DIMENSIONS, BRANCH, DATE, DEALER,
                                           DIMENSION_NAMES, MODEL, DimensionSpec)
+from tessera.operators.changes import name_history, sale_changes
 from tessera.operators.enrich import enrich, well_formed
 from tessera.operators.facts import GRAIN, through_dimensions
-from tessera.operators.schemas import STATE_DDL
+from tessera.operators.schemas import FACT_DDL, STATE_DDL, schema_of
 from tessera.operators.upsert import latest_per_key
 from tessera.plans.warehouse import BatchWindow, RefreshStopped, Warehouse
 from tessera.session import new_work_folder
@@ -58,12 +59,12 @@ def first_load(spark: SparkSession, folder: str, purpose: str,
     asked for are written."""
     wh = _warehouse(spark, purpose)
     wh.load_staging(_feed(spark, folder))
-    wh.load_window(wh.plan_window(), dimensions=dimensions, fact=fact)
+    wh.load_window(wh.plan_window(), dimensions=dimensions, fact=fact, publish=False)
     return wh
 
 
 def two_loads(spark: SparkSession, folder: str, purpose: str, dimensions: Sequence[DimensionSpec] = ALL_DIMENSIONS,
-              fact: bool = True) -> tuple[Warehouse, dict]:
+              fact: bool = True, publish: bool = False) -> tuple[Warehouse, dict]:
     """A warehouse loaded in two windows split at the current stored mark m: rows up to m
     (built into empty gold tables), then the rows past m (upserted). Returns the warehouse
     and the dimensions as they stood after the first window. Only the layers asked for are written."""
@@ -71,11 +72,11 @@ def two_loads(spark: SparkSession, folder: str, purpose: str, dimensions: Sequen
     wh.load_staging(_feed(spark, folder))
     m = mark_ops.current_mark(_marks(spark, folder))
     first = BatchWindow(None, m)
-    wh.load_window(first, "build", dimensions=dimensions, fact=fact)
+    wh.load_window(first, "build", dimensions=dimensions, fact=fact, publish=publish)
     after_first = wh.dimensions()
     hi = wh.loaded_files().agg(F.max("max_date_id")).first()[0]
     if hi is not None and (m is None or hi > m):
-        wh.load_window(BatchWindow(m, hi), "upsert", dimensions=dimensions, fact=fact)
+        wh.load_window(BatchWindow(m, hi), "upsert", dimensions=dimensions, fact=fact, publish=publish)
     return wh, after_first
 
 
@@ -250,8 +251,7 @@ def fact_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_tables_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale of the star with its members' attributes, read through the named gold tables."""
-    wh, _ = two_loads(spark, folder, "gold-by-name")
-    wh.setup()
+    wh, _ = two_loads(spark, folder, "gold-by-name", publish=True)
     out = spark.table(wh.catalog_table("factsales"))
     for spec in ALL_DIMENSIONS:
         out = out.join(spark.table(wh.catalog_table(spec.table)), spec.surrogate_key, "left")
@@ -269,22 +269,57 @@ def silver_sql_after_loads(spark: SparkSession, folder: str) -> DataFrame:
     bounds = [None, *marks, *([newest] if newest is not None and (not marks or newest > marks[-1]) else [])]
     windows = [BatchWindow(lo, hi) for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
     for window in [*windows, *windows[-1:]]:
-        wh.load_window(window, dimensions=(), fact=False)
+        wh.load_window(window, dimensions=(), fact=False, publish=False)
     return wh.sql_on_path("silver") if wh.store.exists("silver") else wh.silver()
 
 
-def backfill_to_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact after the newest mark's window is loaded again with the files that landed since."""
+def _backfilled(spark: SparkSession, folder: str, purpose: str) -> tuple[Warehouse, int]:
+    """A warehouse whose newest mark's window was loaded again with the files that landed since, and
+    its version before that. With no marks it stays empty."""
     feed, mark = _feed(spark, folder), high_water_mark_read(spark, folder).first()
-    wh = _warehouse(spark, "backfill-fact")
+    wh = _warehouse(spark, purpose)
+    before = wh.store.version()
     if mark is not None and mark["last_load"] is not None:
         lo, hi = mark_ops.two_newest_marks(_marks(spark, folder))
         wh.load_staging(feed.where(F.col("file_time") <= _wall_clock(mark["set_at"])))
-        wh.load_window(BatchWindow(None, hi))
+        wh.load_window(BatchWindow(None, hi), publish=False)
+        before = wh.store.version()
         wh.load_staging(feed)
         wh.backfill(lo, hi)
-    return through_dimensions(wh.fact(), wh.dimensions()).select(
-        "Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", "Revenue", "Units_Sold", "RevPerUnit")
+    return wh, before
+
+
+def backfill_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the newest mark's window is loaded again with the files that landed since."""
+    wh, _ = _backfilled(spark, folder, "backfill-fact")
+    return through_dimensions(wh.fact(), wh.dimensions())
+
+
+def backfill_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures per date and branch that the same backfill changed, as published before and after."""
+    wh, before = _backfilled(spark, folder, "restatement")
+    earlier = wh.store.read_version("factsales", before, schema_of(FACT_DDL))
+    return reports.restated_figures(earlier, wh.fact(), wh.dimension(DATE), wh.dimension(BRANCH))
+
+
+def withdraw_sales_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact of two loads after the file that landed last is taken out of every layer."""
+    wh, _ = two_loads(spark, folder, "withdraw")
+    last = wh.loaded_files().agg(F.max(F.struct("file_time", "source_file"))).first()[0]
+    if last is not None:
+        wh.withdraw_file(last["source_file"])
+    return through_dimensions(wh.fact(), wh.dimensions())
+
+
+def warehouse_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Load in two steps, repeat the last, and delete what that left behind."""
+    wh, _ = two_loads(spark, folder, "cleanup")
+    wh.load_staging(_feed(spark, folder))
+    m = mark_ops.current_mark(_marks(spark, folder))
+    hi = wh.loaded_files().agg(F.max("max_date_id")).first()[0]
+    if hi is not None and (m is None or hi > m):
+        wh.load_window(BatchWindow(m, hi), "upsert")
+    return wh.clean_up()
 
 
 # ------------------------------------------------------------------ whole refreshes
@@ -377,12 +412,23 @@ def sales_latest_version(spark: SparkSession, folder: str) -> DataFrame:
                           ["file_time", "source_file", "line_no"], columns)
 
 
+def branch_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name a branch has had, with the dates between which it was valid."""
+    return name_history(silver_rows(spark, folder), BRANCH)
+
+
+def sales_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every new or revised sale that the landed files bring, with its earlier values."""
+    return sale_changes(silver_rows(spark, folder))
+
+
+def suspicious_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose revenue per unit is less than half or more than twice their model's median."""
+    return reports.far_from_usual(silver_rows(spark, folder))
+
+
 def dimension_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    silver = silver_rows(spark, folder)
-    frames = [dims_ops.attribute_conflicts(silver, spec)
-              .select(F.lit(DIMENSION_NAMES[spec]).alias("dimension"), "*")
-              for spec in (BRANCH, DEALER)]
-    return frames[0].unionByName(frames[1])
+    return dims_ops.attribute_conflicts(silver_rows(spark, folder), {DIMENSION_NAMES[s]: s for s in (BRANCH, DEALER)})
 
 
 def approx_distinct_dealers_by_branch(spark: SparkSession, folder: str) -> DataFrame:

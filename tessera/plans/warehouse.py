@@ -9,6 +9,8 @@ Layout below the warehouse folder (every table is tracked by ``tessera.storage.T
 * ``state``        the high-water marks, one part per extract (plus the seeded history).
 * ``bronze``, ``silver``, ``factsales``  one part per extract window, named by its lower bound;
                    a retry or a backfill of the same window replaces that part.
+* ``fact_by_sale`` names the fact parts that hold one row, the latest, per sale instead of one per
+                   silver row; it points at the same folders.
 * ``dim_*``        one part, replaced by each load.
 
 A refresh moves the mark last, so a run that stops anywhere can simply be run again.
@@ -32,7 +34,7 @@ from tessera.operators import staging as staging_ops
 from tessera.functions.identifiers import is_well_formed_date_id
 from tessera.operators.dimensions import ALL_DIMENSIONS, DimensionSpec
 from tessera.operators.enrich import enrich
-from tessera.operators.facts import FACT_KEYS, GRAIN, build_fact
+from tessera.operators.facts import FACT_KEYS, GRAIN, build_fact, look_up_keys
 from tessera.operators.schemas import (FACT_DDL, LOADED_FILES_DDL, SILVER_DDL, STAGING_COLUMNS,
                                        STAGING_DDL, STATE_DDL, TABLE_DDL, schema_of)
 from tessera.operators import upsert as upsert_ops
@@ -47,6 +49,8 @@ _PARSED_SCHEMA = StructType(schema_of(STAGING_DDL).fields + [
 #: Tables that other tools read by name.
 NAMED_TABLES = ["staging", "state", "silver", "dim_model", "dim_branch", "dim_dealer", "dim_date", "factsales"]
 _NO_LOWER_BOUND = "lo=none"
+#: What each named table showed last, so that only changed ones are named again.
+_shown: dict[tuple[str, str], list[str]] = {}
 
 
 def _fact_key_match(increment: DataFrame) -> tuple[DataFrame, F.Column]:
@@ -58,6 +62,11 @@ def _fact_key_match(increment: DataFrame) -> tuple[DataFrame, F.Column]:
     return keys, cond
 
 
+def _latest_sales(silver: DataFrame) -> DataFrame:
+    """The latest row of each sale."""
+    return latest_per_key(silver, GRAIN, ["file_time", "source_file", "line_no"], silver.columns).drop("versions")
+
+
 class RefreshStopped(RuntimeError):
     """Raised when a refresh is asked to stop after a step (used to rehearse recovery)."""
 
@@ -89,23 +98,29 @@ class Warehouse:
     def setup(self) -> None:
         """Create the staging, silver and gold schemas and their typed, named tables in the session
         catalog. Running it again changes nothing."""
-        for schema in sorted({self.catalog_table(t).split(".")[0] for t in NAMED_TABLES}):
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         self.publish()
 
     def publish(self) -> None:
-        """Point the named tables at the rows committed now. A second warehouse of the same
-        ``namespace`` takes the names over."""
+        """Point the named tables at the rows committed now, creating what is missing. A second
+        warehouse of the same ``namespace`` takes the names over."""
+        for schema in sorted({self.catalog_table(t).split(".")[0] for t in NAMED_TABLES}):
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         for table in NAMED_TABLES:
+            name = self.catalog_table(table)
+            held = self.store.locations(table) if self.store.exists(table) else []
+            key = (self.spark.sparkContext.applicationId, name)
+            if _shown.get(key) == held and self.spark.catalog.tableExists(name):
+                continue
             columns = [(f.name, f.dataType.simpleString()) for f in schema_of(TABLE_DDL[table]).fields]
-            if self.store.exists(table):
-                rows = f"SELECT {', '.join(name for name, _ in columns)} FROM parquet.`{self._path_of(table)}`"
+            if held:
+                rows = f"SELECT {', '.join(c for c, _ in columns)} FROM parquet.`{self._path_of(table)}`"
                 if table == "staging":
                     rows += " WHERE NOT quarantined"
             else:
-                empty = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
+                empty = ", ".join(f"CAST(NULL AS {kind}) AS {c}" for c, kind in columns)
                 rows = f"SELECT {empty} WHERE false"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_table(table)} AS {rows}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+            _shown[key] = held
 
     def register_views(self) -> list[str]:
         """Temporary views ``<namespace>_<table>`` over the committed contents of every table,
@@ -266,11 +281,16 @@ class Warehouse:
                   self.spark.read.schema(schema_of(STAGING_DDL)).parquet(bronze_location))
         return self.store.write(enrich(bronze), "silver", window.part, commit=commit)
 
-    def load_dimensions(self, window: BatchWindow, specs: Sequence[DimensionSpec] = ALL_DIMENSIONS) -> None:
-        """Upsert dimensions from the window's silver rows (a build when empty)."""
-        rows = self.silver([window.part])
-        changes = []
+    def load_dimensions(self, window: BatchWindow, specs: Sequence[DimensionSpec] = ALL_DIMENSIONS,
+                        keep_newer: bool = False) -> None:
+        """Upsert dimensions from the window's silver rows (a build when empty). ``keep_newer``: the
+        window may be older than what is loaded, so its members take their attributes from all
+        silver rows, the latest of which may lie outside it."""
+        batch, changes = self.silver([window.part]), []
         for spec in specs:
+            rows = batch
+            if keep_newer and spec.attributes:
+                rows = self.silver().join(batch.select(spec.business_key).distinct(), spec.business_key, "left_semi")
             if self.store.exists(spec.table):
                 merged = dimension_ops.upsert(self.dimension(spec), rows, spec)
             else:
@@ -287,11 +307,10 @@ class Warehouse:
         rows = self.silver([window.part])
         dims = self.dimensions()
         if mode == "build":
-            self.store.write(build_fact(rows, dims), "factsales", window.part)
+            location = self.store.write(build_fact(rows, dims), "factsales", window.part, commit=False)
+            self.store.commit([("factsales", window.part, location), ("fact_by_sale", window.part, None)])
             return
-        latest = latest_per_key(rows, GRAIN, ["file_time", "source_file", "line_no"],
-                                rows.columns).drop("versions")
-        self.upsert_fact(build_fact(latest, dims), window.part)
+        self.upsert_fact(build_fact(_latest_sales(rows), dims), window.part)
 
     def upsert_fact(self, increment: DataFrame, part: str) -> None:
         """Upsert fact rows (one per four keys) on the four surrogate keys.
@@ -308,7 +327,7 @@ class Warehouse:
         inc = self.spark.read.schema(schema_of(FACT_DDL)).parquet(inc_location)
         others = {p: loc for p, loc in zip(self.store.part_names("factsales"),
                                            self.store.locations("factsales")) if p != part}
-        changes = [("factsales", part, inc_location)]
+        changes = [("factsales", part, inc_location), ("fact_by_sale", part, inc_location)]
         if others:
             lo, hi, has_null = inc.agg(F.min("dim_date_key"), F.max("dim_date_key"),
                                        F.max(F.col("dim_date_key").isNull())).first()
@@ -330,9 +349,10 @@ class Warehouse:
 
     def load_window(self, window: BatchWindow, fact_mode: str = "build",
                     stop_after: str | None = None, dimensions: Sequence[DimensionSpec] = ALL_DIMENSIONS,
-                    fact: bool = True) -> int:
-        """Bronze, silver, dimensions and fact for one window; returns the batch size. Naming fewer
-        ``dimensions``, and leaving out the ``fact``, saves the work of layers nobody will read."""
+                    fact: bool = True, publish: bool = True) -> int:
+        """Bronze, silver, dimensions and fact for one window, then their names; returns the batch
+        size. Naming fewer ``dimensions``, and leaving out the ``fact`` or the names, saves the work
+        of layers nobody will read."""
         n, bronze_location = self.extract(window, commit=False)
         if n == 0:
             return 0
@@ -344,8 +364,75 @@ class Warehouse:
             raise RefreshStopped("stopped after the dimensions were written")
         if fact:
             self.load_fact(window, fact_mode)
+        if publish:
+            self.publish()
         return n
 
+    def _parts_holding(self, table: str, rows: DataFrame) -> list[str]:
+        """Parts of ``table`` that any of ``rows``, read from it, comes from."""
+        part_of = {loc.rsplit("/", 1)[-1]: part for part, loc in
+                   zip(self.store.part_names(table), self.store.locations(table), strict=True)}
+        # A part's folder has a name of its own, so it is known however its path is spelled.
+        folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1)
+        return sorted(part_of[r[0]] for r in rows.select(folder.alias("folder")).distinct().collect())
+
+    def withdraw_file(self, source_file: str) -> int:
+        """Take a landed file out of every layer, as if it had never come; returns the number of
+        parts rewritten.
+
+        Its lines leave staging, the quarantine, bronze and silver. In the fact, the sales that it
+        held are worked out again from the silver rows of other files, so a sale that it had revised
+        has the measures of the latest version left. Only parts that hold lines of the file are
+        rewritten. Dimension members, their keys and the marks stay. The file counts as not loaded, so
+        a corrected one of the same name can land. Withdrawing it again changes nothing.
+        """
+        of_file, dims, changes = F.col("source_file") == source_file, self.dimensions(), []
+        schemas = {"staging": _PARSED_SCHEMA, "loaded_files": schema_of(LOADED_FILES_DDL),
+                   "bronze": schema_of(STAGING_DDL), "silver": schema_of(SILVER_DDL)}
+        for table, schema in schemas.items():
+            if not self.store.exists(table):
+                continue
+            for part in self._parts_holding(table, self.store.read(table, schema).where(of_file)):
+                rows = self.store.read(table, schema, [part])
+                changes.append((table, part, self.store.write(rows.where(~of_file), table, part, commit=False)))
+                if table == "silver" and part in self.store.part_names("factsales"):
+                    changes += self._fact_without(part, rows, of_file, dims)
+        if changes:
+            self.store.commit(changes)
+            self.publish()
+        return len(changes)
+
+    def _fact_without(self, part: str, silver: DataFrame, gone: F.Column,
+                      dims: dict[DimensionSpec, DataFrame]) -> list[tuple[str, str, str]]:
+        """The fact part with the sales of the ``gone`` silver rows worked out again from the others."""
+        sales = silver.where(gone).select(*[F.col(c).alias(f"_g_{c}") for c in GRAIN]).distinct()
+        same = F.lit(True)
+        for c in GRAIN:
+            same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+        left = silver.where(~gone).join(sales, same, "left_semi")
+        by_sale = part in self.store.part_names("fact_by_sale")
+        again = build_fact(_latest_sales(left) if by_sale else left, dims)
+        keys, match = _fact_key_match(look_up_keys(sales.toDF(*GRAIN), dims))
+        kept = self.store.read("factsales", schema_of(FACT_DDL), [part]).join(keys, match, "left_anti")
+        location = self.store.write(kept.unionByName(again), "factsales", part, commit=False)
+        return [("factsales", part, location)] + ([("fact_by_sale", part, location)] if by_sale else [])
+
+    def clean_up(self) -> DataFrame:
+        """Delete what replaced and repeated loads of this object left behind. Returns per table its
+        rows and revenue (null for dimensions), the data files removed, and those still unused."""
+        removed = self.store.clean_up()
+        readers = {"staging": self.staging(), "bronze": self.bronze(), "silver": self.silver(),
+                   **{spec.table: self.dimension(spec) for spec in ALL_DIMENSIONS}, "factsales": self.fact()}
+        counts = None
+        for table, rows in readers.items():
+            revenue = F.coalesce(F.sum("Revenue"), F.lit(0)) if "Revenue" in rows.columns else F.lit(None)
+            row = rows.agg(F.count("*").alias("row_count"), revenue.cast("bigint").alias("revenue")).select(
+                F.lit(table).alias("table_name"), "row_count", "revenue",
+                F.lit(removed.get(table, 0)).cast("bigint").alias("files_removed"),
+                F.lit(len(self.store.unused_files(table))).cast("bigint").alias("files_unused"))
+            counts = row if counts is None else counts.unionByName(row)
+        return counts
+
     def backfill(self, lo: str | None, hi: str) -> int:
         """Load the sales dated after ``lo`` up to ``hi`` again, late and revised ones included, and
         carry them to the fact, where each of these sales has one row, its latest. Their rows in
@@ -358,17 +445,16 @@ class Warehouse:
         silver = self.write_silver(window, bronze, commit=False)
         changes = [("bronze", window.part, bronze), ("silver", window.part, silver)]
         for table in ("bronze", "silver"):
-            parts = {loc.rsplit("/", 1)[-1]: p for p, loc in
-                     zip(self.store.part_names(table), self.store.locations(table), strict=True) if p != window.part}
-            folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1)
-            held = mark_ops.in_window(self.store.read(table, schema_of(TABLE_DDL.get(table, STAGING_DDL))), lo, hi)
-            for (name,) in held.select(folder.alias("folder")).distinct().collect():
-                if name in parts:
-                    rows = self.store.read(table, parts=[parts[name]])
+            schema = schema_of(TABLE_DDL.get(table, STAGING_DDL))
+            if not self.store.exists(table):
+                continue
+            for part in self._parts_holding(table, mark_ops.in_window(self.store.read(table, schema), lo, hi)):
+                if part != window.part:
+                    rows = self.store.read(table, parts=[part])
                     inside = (F.col("Date_ID") > lo if lo is not None else F.lit(True)) & (F.col("Date_ID") <= hi)
-                    changes.append((table, parts[name], self.store.write(rows.where(~inside), table, parts[name], commit=False)))
+                    changes.append((table, part, self.store.write(rows.where(~inside), table, part, commit=False)))
         self.store.commit(changes)
-        self.load_dimensions(window)
+        self.load_dimensions(window, keep_newer=True)
         self.load_fact(window, "upsert")
         self.publish()
         return n
@@ -384,11 +470,10 @@ class Warehouse:
         """
         if mode not in ("incremental", "full"):
             raise ValueError(f"unknown refresh mode {mode!r}")
-        self.setup()
         self.load_staging(landed)
         window = self.plan_window()
         if window.hi is not None and (window.lo is None or window.hi > window.lo):
-            if self.load_window(window, "build", stop_after):
+            if self.load_window(window, "build", stop_after, publish=False):
                 self.advance_mark(window)
         self.publish()
         if mode == "full" and self.store.exists("silver"):
@@ -413,7 +498,7 @@ class Warehouse:
         facts = build_fact(rows.withColumn("silver", folder), self.dimensions(), keep=["silver"])
         location = self.store.write(facts, "factsales", partition_by=["silver"], commit=False)
         written = {r[0] for r in self.spark.read.parquet(location).select("silver").distinct().collect()} if parts else set()
-        changes = [("factsales", p, None) for p in self.store.part_names("factsales")]
+        changes = [(t, p, None) for t in ("factsales", "fact_by_sale") for p in self.store.part_names(t)]
         self.store.commit(changes + [("factsales", parts[f], f"{location}/silver={f}") for f in sorted(written)])
         self.publish()
 

@@ -5,7 +5,8 @@ So every write lands in a new, uniquely named folder and only becomes visible wh
 it is appended to a small Parquet manifest. A table is a set of named parts; the newest commit
 of each part wins. A replaced table is one part (``all``); an append-only table such as staging
 or bronze has one part per run or batch, and a retry of that run or batch replaces only its
-own part. Readers never see half-written data, and a failed run leaves nothing visible.
+own part. Readers never see half-written data, and a failed run leaves nothing visible. Replaced
+folders stay, so that earlier versions can still be read, until ``clean_up`` removes them.
 
 One writer per warehouse folder is assumed.
 """
@@ -30,6 +31,12 @@ _MANIFEST_SCHEMA = StructType([
 ])
 
 
+def delete_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class TableStore:
     """Tables of one warehouse folder, tracked by its manifest."""
 
@@ -40,6 +47,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self._parts: dict[str, dict[str, str | None]] | None = {} if fresh else None
         self._seq = 0
+        self._log: list[tuple[int, str, str, str | None]] = []
+        self._made: dict[str, str] = {}  # folders written by this object -> their table
 
     @property
     def manifest_path(self) -> str:
@@ -56,6 +65,7 @@ class TableStore:
             for r in rows:
                 parts.setdefault(r.table_name, {})[r.part] = r.location
                 self._seq = max(self._seq, r.commit_seq)
+                self._log.append((r.commit_seq, r.table_name, r.part, r.location))
             self._parts = parts
         return self._parts
 
@@ -70,7 +80,9 @@ class TableStore:
 
     def new_location(self, table: str, part: str = WHOLE_TABLE) -> str:
         safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in part)
-        return f"{self.root}/{table}/{safe}-{uuid.uuid4().hex[:12]}"
+        location = f"{self.root}/{table}/{safe}-{uuid.uuid4().hex[:12]}"
+        self._made[location] = table
+        return location
 
     def commit(self, changes: list[tuple[str, str, str | None]]) -> None:
         """Make written folders visible, all at once. ``None`` as location drops a part."""
@@ -82,6 +94,7 @@ class TableStore:
          .write.mode("append").parquet(self.manifest_path))
         for t, p, loc in changes:
             parts.setdefault(t, {})[p] = loc
+            self._log.append((self._seq, t, p, loc))
 
     def write(self, df: DataFrame, table: str, part: str = WHOLE_TABLE,
               partition_by: list[str] | None = None, commit: bool = True) -> str:
@@ -95,6 +108,45 @@ class TableStore:
             self.commit([(table, part, location)])
         return location
 
+    def version(self) -> int:
+        """The number of the last commit, for ``read_version``."""
+        self._load()
+        return self._seq
+
+    def read_version(self, table: str, version: int, schema: StructType) -> DataFrame:
+        """``table`` as it was after the commit ``version``, if its folders were not cleaned up."""
+        self._load()
+        parts = {p: loc for seq, t, p, loc in self._log if t == table and seq <= version}
+        locations = [loc for loc in parts.values() if loc]
+        if not locations:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*locations)
+
+    def _data_files(self, pattern: str) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [f.getPath().toString() for f in files or []]
+
+    def unused_files(self, table: str) -> list[str]:
+        """Data files below the table's folder that none of its committed parts reads."""
+        used = {loc.rsplit("/", 1)[-1] for loc in self._load().get(table, {}).values() if loc}
+        return [f for f in self._data_files(f"{self.root}/{table}/*/part-*") if f.split("/")[-2] not in used]
+
+    def clean_up(self) -> dict[str, int]:
+        """Delete the folders that this object wrote and that no table reads any more, because they
+        were replaced or never committed; returns the number of data files removed per table.
+        Earlier versions, and data frames made of them, cannot be read afterwards."""
+        used = [loc for parts in self._load().values() for loc in parts.values() if loc]
+        removed: dict[str, int] = {}
+        for location, table in list(self._made.items()):
+            if any(loc == location or loc.startswith(f"{location}/") for loc in used):
+                continue
+            files = self._data_files(f"{location}/part-*") + self._data_files(f"{location}/*/part-*")
+            delete_folder(self.spark, location)
+            removed[table] = removed.get(table, 0) + len(files)
+            del self._made[location]
+        return removed
+
     def read(self, table: str, schema: StructType | None = None,
              parts: list[str] | None = None) -> DataFrame:
         """The committed contents of ``table`` (optionally only some parts).

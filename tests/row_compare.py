@@ -39,6 +39,10 @@ def _norm(v):
         return (1, float(v))
     if isinstance(v, (list, tuple, np.ndarray)):
         return (1, tuple(_norm(x) for x in list(v)))
+    if isinstance(v, dict):  # a struct
+        return (1, tuple(_norm(x) for x in v.values()))
+    if isinstance(v, tuple) and hasattr(v, "asDict"):
+        return (1, tuple(_norm(x) for x in v))
     if isinstance(v, pd.Timestamp):
         return (1, v.to_pydatetime().replace(tzinfo=None).isoformat())
     if hasattr(v, "isoformat"):
