@@ -22,6 +22,7 @@ DIM_DATE_DDL = "Date_ID string, dim_date_key bigint"
 FACT_DDL = ("Revenue bigint, Units_Sold bigint, RevPerUnit double, dim_model_key bigint, "
             "dim_branch_key bigint, dim_dealer_key bigint, dim_date_key bigint")
 REJECT_DDL = "source_file string, line_no int, column_name string, raw_value string"
+CONTENTS_DDL = "content string, landing string"
 LOADED_FILES_DDL = ("source_file string, file_time timestamp_ntz, run_id string, lines bigint, "
                     "max_date_id string")
 

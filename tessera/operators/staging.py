@@ -95,3 +95,27 @@ def stage(landed: DataFrame) -> DataFrame:
 def new_files_only(landed: DataFrame, loaded_files: DataFrame) -> DataFrame:
     """Lines of files not yet recorded as loaded."""
     return landed.join(loaded_files.select("source_file").distinct(), "source_file", "left_anti")
+
+
+def content_marks(landed: DataFrame) -> DataFrame:
+    """Per landed file (``landing``, ``source_file``) a ``content`` that is equal for files with the
+    same data lines equally often, in any order. Case, spaces and nulls count; names, numbers and
+    times of lines do not.
+
+    Two hashes of each line are added up in halves, which no number of lines up to two thousand
+    million makes overflow.
+    """
+    values = [c for c in landed.columns if c not in (*LINE_KEY, "file_time", "landing")]
+    fields = [f for c in values for f in (F.col(c), F.col(c).isNull())]  # hashing skips nulls, so they are marked
+    hashes = [F.xxhash64(F.lit(seed), *fields) for seed in (1, 2)]
+    low = F.lit((1 << 32) - 1)
+    sums = [F.sum(part) for h in hashes for part in (h.bitwiseAND(low), F.shiftrightunsigned(h, 32))]
+    return (landed.groupBy("landing", "source_file")
+            .agg(F.concat_ws(":", F.count("*"), *sums).alias("content")))
+
+
+def new_contents(landed: DataFrame, known: DataFrame) -> DataFrame:
+    """``content``, and the ``landing`` that stands for it, of landed files that hold something not
+    ``known``. Of several copies the one with the smallest path counts."""
+    return (content_marks(landed).groupBy("content").agg(F.min("landing").alias("landing"))
+            .join(known.select("content").distinct(), "content", "left_anti"))

@@ -6,6 +6,7 @@ Layout below the warehouse folder (every table is tracked by ``tessera.storage.T
                    apart by the ``quarantined`` column (one pass writes both; the filter on it
                    is pushed into the Parquet scan).
 * ``loaded_files`` one part per load run; the files the run staged. Later runs skip them.
+* ``contents``     what each file held that was loaded by content.
 * ``state``        the high-water marks, one part per extract (plus the seeded history).
 * ``bronze``, ``silver``, ``factsales``  one part per extract window, named by its lower bound;
                    a retry or a backfill of the same window replaces that part.
@@ -19,6 +20,7 @@ A refresh moves the mark last, so a run that stops anywhere can simply be run ag
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,7 +37,7 @@ from tessera.functions.identifiers import is_well_formed_date_id
 from tessera.operators.dimensions import ALL_DIMENSIONS, DimensionSpec
 from tessera.operators.enrich import enrich
 from tessera.operators.facts import FACT_KEYS, GRAIN, build_fact, look_up_keys
-from tessera.operators.schemas import (FACT_DDL, LOADED_FILES_DDL, SILVER_DDL, STAGING_COLUMNS,
+from tessera.operators.schemas import (CONTENTS_DDL, FACT_DDL, LOADED_FILES_DDL, SILVER_DDL, STAGING_COLUMNS,
                                        STAGING_DDL, STATE_DDL, TABLE_DDL, schema_of)
 from tessera.operators import upsert as upsert_ops
 from tessera.operators.upsert import latest_per_key
@@ -238,6 +240,25 @@ class Warehouse:
         self.store.commit(changes)
         return run_id
 
+    def load_contents(self, landed: DataFrame, folder: str) -> str | None:
+        """As ``load_staging``, but files are told apart by what they hold. A copy of a loaded file adds
+        nothing, whatever its name, and different files of one name all load.
+
+        ``landed`` has ``landing``, each file's path; the path below ``folder`` becomes its
+        ``source_file``. What each loaded file held is recorded with it.
+        """
+        known = self.store.read("contents", schema_of(CONTENTS_DDL))
+        location = self.store.write(staging_ops.new_contents(landed, known), "contents", commit=False)
+        new = self.spark.read.schema(schema_of(CONTENTS_DDL)).parquet(location)
+        name = F.regexp_replace("landing", F.lit("^.*" + re.escape(folder.rstrip("/").split(":")[-1].lstrip("/")) + "/"), F.lit(""))
+        lines = landed.join(new.select("landing"), "landing", "left_semi").withColumn("source_file", name)
+        staged = self.stage_run(lines.drop("landing"))
+        if staged is None:
+            return None
+        run_id, changes = staged
+        self.store.commit([*changes, ("contents", f"run={run_id}", location)])
+        return run_id
+
     # ---------------------------------------------------------------------------- extract
     def plan_window(self) -> BatchWindow:
         """The next extract window ``(mark, hi]``. If an earlier attempt already committed the

@@ -19,7 +19,12 @@ _REGISTRY_SCHEMA = ("map<string, array<struct<column_name: string, data_type: st
 
 
 def read_part_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = numbered_lines(spark, f"{base_dir.rstrip('/')}/*/*")
+    return lines_of_files(spark, f"{base_dir.rstrip('/')}/*/*")
+
+
+def lines_of_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of the files at ``path``, each of which lies in its dataset's folder."""
+    lines = numbered_lines(spark, path)
     return lines.select(F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1).alias("dataset"),
                         "file_name", "line_no", "line")
 

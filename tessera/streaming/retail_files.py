@@ -1,7 +1,7 @@
 """Retail part files converted to JSON Lines as they land in dataset folders.
 
-Each micro-batch holds whole files. Lines are numbered inside their file, the dataset is the
-file's folder, and each known dataset present in the batch is converted with the registry's
+Each micro-batch holds the paths of new files, which are read in ordinary splits. Lines are numbered
+inside their file, the dataset is the file's folder, and each known dataset present in the batch is converted with the registry's
 declared types; unknown datasets and stray (non ``part-*``) files write nothing. The batch's
 JSON Lines, rejects and per-file counts become visible in one commit. Files that have counts are
 skipped, so each file is written once, however often its batch is replayed or a stream started.
@@ -18,22 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import convert as conv
 from tessera.operators.schemas import schema_of
 from tessera.plans.warehouse import RefreshStopped
+from tessera.sources.landed_csv import paths_in, stream_paths
+from tessera.sources.retail import lines_of_files
 from tessera.storage import TableStore
 
 FILE_COUNTS_DDL = "dataset string, file_name string, lines bigint, rows_written bigint, rows_rejected bigint"
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """(dataset, file_name, line_no, line) from whole-file rows, batch or stream."""
-    path = F.col("_metadata.file_path")
-    whole = files.select(
-        F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1).alias("dataset"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.split(F.regexp_replace("value", r"\n$", ""), r"\n").alias("lines"))
-    return whole.select("dataset", "file_name", F.posexplode("lines").alias("pos", "line")) \
-        .select("dataset", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
 class RetailFileStream:
     """Stream retail files from ``<landing>/<dataset>/<file>`` into a target folder."""
 
@@ -91,10 +82,9 @@ class RetailFileStream:
     def run(self, landing_path: str, checkpoint: str, max_files_per_trigger: int = 1,
             available_now: bool = True) -> StreamingQuery:
         spark = self.store.spark
-        files = (spark.readStream.format("text").option("wholetext", "true")
-                 .option("maxFilesPerTrigger", str(max_files_per_trigger))
-                 .option("maxFileAge", "36500d").load(landing_path))
-        # File metadata is only available on the stream itself, so lines are split there.
-        writer = lines_of_files(files).writeStream.foreachBatch(self.handle).option("checkpointLocation", checkpoint)
+        paths = stream_paths(spark, landing_path, max_files_per_trigger)
+        writer = paths.writeStream.foreachBatch(
+            lambda batch, batch_id: self.handle(lines_of_files(spark, paths_in(batch)), batch_id))
+        writer = writer.option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()

@@ -188,3 +188,39 @@ def test_sql_over_committed_tables_and_full_mode(spark):
     assert total == 2 + 3 + 4 + 5
     assert wh.sql_on_path("dim_date", "count(*) AS n").first().n == 4
     assert wh.store.part_names("factsales") == wh.store.part_names("silver")
+
+
+HEADER = "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,BranchName,DealerName,Product_Name"
+
+
+def _land(folder, name, *lines, header=HEADER):
+    """Write a made-up landed file."""
+    os.makedirs(os.path.join(folder, os.path.dirname(name)), exist_ok=True)
+    with open(os.path.join(folder, name), "w", newline="") as fh:
+        fh.write("".join(f"{line}\r\n" for line in (header, *lines)))
+
+
+def test_empty_and_repeated_header_names_do_not_stop_a_load(spark):
+    folder = tempfile.mkdtemp(prefix="tessera-header-")
+    _land(folder, "a.csv", "x,7,BR1,DT00001,8,y", "", header=",Revenue,Branch_ID,Date_ID,Revenue,")
+    rows = sorted(read_landed_csv(spark, folder).collect(), key=lambda r: r.line_no)
+    assert [(r.line_no, r.Branch_ID, r.Revenue, r.Date_ID, r.Model_ID) for r in rows] == [
+        (2, "BR1", "7", "DT00001", None), (3, None, None, None, None)]
+
+
+def test_files_are_told_apart_by_content(spark):
+    folder = tempfile.mkdtemp(prefix="tessera-content-")
+    one, two = "BR1,D1,M-1,10,1,DT00001,1,1,2020,North,A,V", "BR1,D1,M-1,,1,DT00001,1,1,2020,North,A,V"
+    _land(folder, "a/sales.csv", one, two, one)
+    _land(folder, "b/sales.csv", one, one, two)  # a copy in another order
+    _land(folder, "c/sales.csv", one, two)  # the same lines, but not as often
+    _land(folder, "d/other.csv", two, one, one)
+    wh = _wh(spark)
+    landed = read_landed_csv(spark, f"{folder}/*/*.csv")
+    assert wh.load_contents(landed, folder) is not None
+    assert _rows(wh.staging(), "source_file", "line_no") == [
+        ("a/sales.csv", 2), ("a/sales.csv", 3), ("a/sales.csv", 4), ("c/sales.csv", 2), ("c/sales.csv", 3)]
+    assert wh.load_contents(landed, folder) is None
+    _land(folder, "e/sales.csv", two)
+    assert wh.load_contents(read_landed_csv(spark, f"{folder}/*/*.csv"), folder) is not None
+    assert wh.staging().count() == 6
