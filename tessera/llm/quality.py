@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text_words import SPACED, Texts, texts_of, words_of
+from tessera.llm.text_words import SPACED, Texts, packed, texts_of, unpacked, words_of
 
 BUCKET_BITS = 18
 _SHIFT = np.uint64(64 - BUCKET_BITS)
@@ -66,22 +66,22 @@ class QualityModel:
 
 
 def _counted(documents: DataFrame) -> DataFrame:
-    """``label`` and the table entries of each text with their shares, as bytes."""
+    """``label`` and the table entries of each text with how often they occur, compressed."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries, shares = [], []
+            entries, counts = [], []
             for texts in texts_of(batch.column("text")):
                 parts = list(_features(texts))
                 for i in range(len(texts)):
                     own = np.concatenate([e[b[i]:b[i + 1]] for e, b in parts])
                     found, n = np.unique(own, return_counts=True)
-                    entries.append(found.astype("<i4").tobytes())
-                    shares.append((n / max(len(own), 1)).astype("<f4").tobytes())
+                    entries.append(packed(np.diff(found, prepend=0).astype("<i4")))
+                    counts.append(packed(n.astype("<i4")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("label"), pa.array(entries, pa.binary()), pa.array(shares, pa.binary())],
-                names=["doc_id", "label", "entries", "shares"])
+                [batch.column("doc_id"), batch.column("label"), pa.array(entries, pa.binary()), pa.array(counts, pa.binary())],
+                names=["doc_id", "label", "entries", "counts"])
 
-    return documents.mapInArrow(count, "doc_id long, label int, entries binary, shares binary")
+    return documents.mapInArrow(count, "doc_id long, label int, entries binary, counts binary")
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, sample: int = 5000, dimensions: int = 8,
@@ -103,10 +103,11 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample: int = 5000, d
     vectors = rng.uniform(-1 / dimensions, 1 / dimensions, (1 << BUCKET_BITS, dimensions)).astype(np.float32)
     output, bias = np.zeros((dimensions, 2), np.float32), np.zeros(2, np.float32)
     steps, step = max(1, passes * len(rows)), 0
-    texts = [(np.frombuffer(r["entries"], "<i4"), np.frombuffer(r["shares"], "<f4"), r["label"]) for r in rows]
     for _ in range(passes):
-        for i in rng.permutation(len(texts)):
-            entries, shares, label = texts[i]
+        for i in rng.permutation(len(rows)):
+            # Texts stay compressed until their turn comes, so the sample takes little memory.
+            entries, counts, label = np.cumsum(unpacked(rows[i]["entries"], "<i4")), unpacked(rows[i]["counts"], "<i4"), rows[i]["label"]
+            shares = (counts / max(counts.sum(), 1)).astype("<f4")
             mean = shares @ vectors[entries]
             raw = mean @ output + bias
             chance = np.exp(raw - raw.max())

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.text_words import LETTERS, texts_of, words_of
+from tessera.llm.text_words import LETTERS, packed, texts_of, unpacked, words_of
 from tessera.session import new_work_folder
 
 #: A maximal run of letters and digits; everything beyond ASCII counts as a letter.
@@ -34,16 +34,6 @@ _QUERY_TERMS = 1_000_000
 _INDEX = "ids binary, terms binary, holders binary, depth int, masks binary, drops binary"
 
 
-def _packed(array: np.ndarray) -> bytes:
-    data = array.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
-
-
-def _unpacked(data: bytes, dtype) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], decompressed_size=size, codec="zstd", asbytes=True), dtype)
-
-
 def _spread(x: np.ndarray) -> np.ndarray:
     """The low 32 bits of each number, moved to the even places."""
     x = x.astype(np.uint64)
@@ -90,10 +80,10 @@ def build_block(ids: np.ndarray, document: np.ndarray, code: np.ndarray, documen
         levels.append((mask.astype(np.uint8), (np.repeat(above, np.diff(np.append(first, len(best)))) - best).astype("<u4")))
         quarter, best = quarter[first] >> np.uint64(2), above
     levels.reverse()
-    return {"ids": _packed(ids[by_favourite]), "terms": _packed(vocabulary[by_holders]),
-            "holders": _packed(holders[by_holders].astype("<i4")), "depth": depth,
-            "masks": _packed(np.concatenate([m for m, _ in levels])),
-            "drops": _packed(np.concatenate([best.astype("<u4"), *[d for _, d in levels]]))}
+    return {"ids": packed(ids[by_favourite]), "terms": packed(vocabulary[by_holders]),
+            "holders": packed(holders[by_holders].astype("<i4")), "depth": depth,
+            "masks": packed(np.concatenate([m for m, _ in levels])),
+            "drops": packed(np.concatenate([best.astype("<u4"), *[d for _, d in levels]]))}
 
 
 def build_index(documents: DataFrame, folder: str) -> DataFrame:
@@ -143,11 +133,11 @@ class Block:
     """A block of the index, ready to be searched."""
 
     def __init__(self, row: dict):
-        self.ids = _unpacked(row["ids"], np.int64)
-        self.terms = _unpacked(row["terms"], np.uint64)
+        self.ids = unpacked(row["ids"], np.int64)
+        self.terms = unpacked(row["terms"], np.uint64)
         self.by_code = np.argsort(self.terms)
         self.depth = row["depth"]
-        masks, drops = _unpacked(row["masks"], np.uint8), _unpacked(row["drops"], "<u4")
+        masks, drops = unpacked(row["masks"], np.uint8), unpacked(row["drops"], "<u4")
         # A last, empty quarter on each level stands for all that are left out.
         best = drops[:1].astype(np.int64)
         self.best, self.inner = [np.append(best, 0).astype(float)], []
@@ -232,11 +222,11 @@ def _weighted(items: list, index: DataFrame) -> list[tuple[np.ndarray, np.ndarra
         holders, documents = np.zeros(len(vocabulary), np.int64), 0
         for batch in batches:
             for row in batch.to_pylist():
-                terms = _unpacked(row["terms"], np.uint64)
+                terms = unpacked(row["terms"], np.uint64)
                 at = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
                 known = vocabulary[at] == terms
-                holders[at[known]] += _unpacked(row["holders"], "<i4")[known]
-                documents += len(_unpacked(row["ids"], np.int64))
+                holders[at[known]] += unpacked(row["holders"], "<i4")[known]
+                documents += len(unpacked(row["ids"], np.int64))
         met = np.flatnonzero(holders)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(met, -1)), pa.array(np.append(holders[met], documents))],
                                          names=["term", "n"])

@@ -138,3 +138,14 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield sequence_code(words.code[None, a:b])
             else:
                 yield np.zeros(0, np.uint64)
+
+
+def packed(array: np.ndarray) -> bytes:
+    """The array's values, compressed."""
+    data = array.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, dtype) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], decompressed_size=size, codec="zstd", asbytes=True), dtype)
