@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.csv_fields import drop_trailing_cr
 from tessera.sources.text_lines import numbered_lines
 
 _REGISTRY_SCHEMA = ("map<string, array<struct<column_name: string, data_type: string, "
@@ -26,7 +27,7 @@ def lines_of_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of the files at ``path``, each of which lies in its dataset's folder."""
     lines = numbered_lines(spark, path)
     return lines.select(F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1).alias("dataset"),
-                        "file_name", "line_no", "line")
+                        "file_name", "line_no", drop_trailing_cr(F.col("line")).alias("line"))
 
 
 def read_registry_json(spark: SparkSession, path: str) -> DataFrame:

@@ -99,5 +99,5 @@ def test_attribute_conflicts_count_exact_names(spark):
         ("BR1", "North", "DT00001"), ("BR1", "North ", "DT00002"), ("BR1", "NORTH", "DT00002"),
         ("BR2", "South", "DT00001"), ("BR2", None, "DT00003"),
     ], SILVER_LIKE)
-    got = {r.business_key: (r.names, r.chosen) for r in dims.attribute_conflicts(rows, BRANCH).collect()}
+    got = {r.business_key: (r.names, r.chosen) for r in dims.attribute_conflicts(rows, {"branch": BRANCH}).collect()}
     assert got == {"BR1": (3, "North ")}
