@@ -147,9 +147,10 @@ def converted(parsed: DataFrame, columns: list[RegistryColumn]) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """Rejected lines with their place and reason, and their ``line_id`` where the input has one."""
     return (parsed.where(F.col("reason").isNotNull())
             .select("dataset", "file_name", F.col("line_no").cast("int").alias("line_no"),
-                    "reason", "line"))
+                    "reason", "line", *[c for c in ("line_id",) if c in parsed.columns]))
 
 
 def json_schema_ddl(columns: list[RegistryColumn], types: dict[str, str] | None = None) -> str:

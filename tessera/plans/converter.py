@@ -2,7 +2,8 @@
 
 Output layout below the target folder: ``dataset=<name>/source_file=<part file>/`` holds the
 JSON Lines of that input file, and ``_rejects/dataset=<name>/`` the rejected lines with their
-reason (Spark readers skip folders starting with ``_``, so rejects never mix with the data).
+reason (Spark readers skip folders starting with ``_``, so rejects never mix with the data). Once
+rejected lines were repaired, ``_repairs/`` holds the rejects that are left.
 
 ``convert_all`` parses all datasets in one projection, where each line takes the columns of its own
 dataset and becomes JSON text with the built-in ``to_json`` (null fields kept). One job writes the
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import convert as conv
-from tessera.storage import delete_folder
+from tessera.storage import TableStore, delete_folder
 
 STATUS_DDL = "dataset string, status string, rows_written bigint, rows_rejected bigint, error string"
-REJECT_DDL = "dataset string, file_name string, line_no int, reason string, line string"
+REJECT_DDL = "dataset string, file_name string, line_no int, reason string, line string, line_id long"
 
 
 @dataclass
@@ -46,15 +47,22 @@ def parse_together(lines: DataFrame, columns: dict[str, list[conv.RegistryColumn
                    types: dict[str, dict[str, str]]) -> DataFrame:
     """The data lines of all ``names`` in one projection: each line's ``reason`` (null when it can be
     converted) and its JSON text as ``value``, by the columns of its own dataset."""
+    return parse_fields(conv.data_lines(lines.where(F.col("dataset").isin(names))), columns, names, types)
+
+
+def parse_fields(rows: DataFrame, columns: dict[str, list[conv.RegistryColumn]], names: list[str],
+                 types: dict[str, dict[str, str]], keep: tuple[str, ...] = ()) -> DataFrame:
+    """As ``parse_together``, for lines of ``names`` whose ``fields`` are known already; ``keep`` names
+    further columns that stay."""
     record, reason = F.lit(None).cast("string"), F.lit(None).cast("string")
     for name in names:
         values, why = conv.line_values(columns[name], types.get(name))
         here = F.col("dataset") == F.lit(name)
         record = F.when(here, F.to_json(values, conv.JSON_WRITING)).otherwise(record)
         reason = F.when(here, why).otherwise(reason)
-    rows = conv.once(conv.data_lines(lines.where(F.col("dataset").isin(names))), "parsed",
-                     F.struct(reason.alias("reason"), record.alias("value")))
-    return rows.select("dataset", "file_name", "line_no", "line", "parsed.reason", "parsed.value")
+    rows = conv.once(rows, "parsed", F.struct(reason.alias("reason"), record.alias("value")))
+    kept = [*keep, *(c for c in ("line_id",) if c in rows.columns)]
+    return rows.select("dataset", "file_name", "line_no", "line", "fields", *kept, "parsed.reason", "parsed.value")
 
 
 def _observed(names: list[str]) -> list:
@@ -150,7 +158,19 @@ def read_converted(spark: SparkSession, target: str, dataset: str,
         dataset_folder(target, dataset))
 
 
+def repairs(spark: SparkSession, target: str) -> TableStore:
+    """The tables that repairs of the output at ``target`` keep: ``rejects`` and ``repaired``."""
+    return TableStore(spark, f"{target.rstrip('/')}/_repairs")
+
+
+def stored_rejects(spark: SparkSession, target: str, store: TableStore) -> DataFrame:
+    """The lines that are rejected now: those of the last repair in ``store``, else of the conversion."""
+    if store.exists("rejects"):
+        return store.read("rejects")
+    return spark.read.schema(REJECT_DDL).json(f"{target.rstrip('/')}/_rejects")
+
+
 def read_rejects(spark: SparkSession, target: str) -> DataFrame:
-    """Rejected lines of every dataset (the dataset comes from the folder name)."""
-    df = spark.read.schema(REJECT_DDL).json(f"{target.rstrip('/')}/_rejects")
-    return df.select("dataset", "file_name", "line_no", "reason", "line")
+    """Rejected lines of every dataset, without those repaired since."""
+    return stored_rejects(spark, target, repairs(spark, target)).select(
+        "dataset", "file_name", "line_no", "reason", "line")

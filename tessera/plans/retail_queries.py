@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.csv_fields import drop_trailing_cr
 from tessera.operators import convert as conv
 from tessera.operators import retail_reports
-from tessera.plans import converter
+from tessera.plans import converter, repair
 from tessera.session import new_work_folder
 from tessera.sources.tables import read_table
 
@@ -59,6 +59,21 @@ def retail_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return converter.read_rejects(spark, target)
 
 
+def retail_rejects_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert everything, repair the rejected lines by rule, and list every line that is now in the
+    output with its field texts; ``repaired`` tells those that a correction brought in."""
+    lines, _ = _inputs(spark, folder)
+    target, status, columns = _convert_everything(spark, folder)
+    repair.repair_rejects(spark, target, columns, repair.usual_corrections(columns))
+    names = [r.dataset for r in status.where(F.col("status") == "converted").collect()]
+    at_first = (converter.parse_together(lines, columns, names, {}).where(F.col("reason").isNull())
+                .withColumn("repaired", F.lit(False)))
+    later = repair.read_repaired(spark, target).withColumn("repaired", F.lit(True))
+    listed = ["line_id", "dataset", F.col("file_name").alias("source_file"),
+              F.col("line_no").cast("int").alias("line_no"), "fields", "repaired"]
+    return at_first.select(*listed).unionByName(later.select(*listed))
+
+
 def converted_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, converted rows and rejected lines per part file, from the written output."""
     lines, _ = _inputs(spark, folder)
