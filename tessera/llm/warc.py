@@ -1,9 +1,9 @@
 """Write web pages to WARC archives and read them back.
 
-Pages are sorted by ``page_id`` and dealt into shards by their place in that order, so the files do
-not depend on how Spark splits the work. Each record is compressed by itself, as readers of
-``.warc.gz`` files expect, and a shard starts a new file when the next record would pass the size
-limit. Of pages with equal payloads only one is stored; the others refer to it.
+Pages are sorted by ``page_id`` and cut into files by the compressed bytes before each, so the files
+do not depend on how Spark splits the work and are nearly full. Each record is compressed by itself,
+as readers of ``.warc.gz`` files expect. Of pages with equal payloads only one is stored; the others
+refer to it.
 
 Files are written below a temporary name, renamed when all are complete, and listed in a manifest
 that is written last. Readers follow the manifest, so they never see an unfinished archive.
@@ -17,17 +17,19 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.keys import assign_dense_keys
+from tessera.session import new_work_folder
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+#: Tasks that write archives; beyond as many files, a task writes several.
+MOST_WRITERS = 20_000
 _FIELDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
 
 
@@ -52,55 +54,80 @@ def _record(page_id: int, url: str | None, size: int, sha1: bytes, date: str, pa
     return (member if member[-1] == 0 else member + _EMPTY_MEMBER)[:-1]
 
 
-def write_archives(pages: DataFrame, folder: str, max_file_bytes: int = 64_000_000, shard_pages: int = 1000,
-                   least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
+def _numbered_by_bytes(records: DataFrame, max_file_bytes: int, folder: str) -> tuple[DataFrame, int]:
+    """``records`` (``page_id``, ``bytes``) with the ``file`` that each belongs to, and the number of files.
+
+    Records of at most a tenth of the limit are laid end to end in the order of ``page_id`` and cut at every nine
+    tenths of it, so that the last record of a file still fits. Larger ones get files of their own.
+    """
+    spark, small = records.sparkSession, F.col("bytes") <= max_file_bytes // 10
+    (records.repartitionByRange("page_id").withColumn("stretch", F.spark_partition_id())
+     .withColumn("counted", F.when(small, F.col("bytes")).otherwise(0)).write.parquet(folder))
+    ranged = spark.read.parquet(folder)
+    # One sum per partition reaches the driver.
+    sums = sorted(ranged.groupBy("stretch").agg(F.sum("counted"), F.count(F.when(~small, 1))).collect())
+    starts = list(accumulate((r[1] for r in sums), initial=0))
+    window = max(1, max_file_bytes - max_file_bytes // 10)
+    known = spark.createDataFrame([(r[0], start) for r, start in zip(sums, starts, strict=False)], "stretch int, begin long")
+    before = F.sum("counted").over(Window.partitionBy("stretch").orderBy("page_id")) - F.col("counted") + F.col("begin")
+    number = F.format_string("%08d", F.floor(before / window))
+    named = (ranged.join(F.broadcast(known), "stretch").withColumn("number", number)
+             .withColumn("file", F.when(small, F.col("number")).otherwise(F.concat(F.lit("large-"), "page_id"))))
+    return named.drop("stretch", "begin", "counted", "number", "bytes"), starts[-1] // window + 1 + sum(r[2] for r in sums)
+
+
+def write_archives(pages: DataFrame, folder: str, max_file_bytes: int = 64_000_000, least_bytes: int = 0,
+                   date: str = "1970-01-01T00:00:00Z") -> None:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) in ``folder``, which must not exist yet and
     which every executor must reach.
 
     The payload is ``html`` in UTF-8, null as empty. Of pages with equal payloads of at least
-    ``least_bytes``, that with the largest ``page_id`` is stored and the others are revisits. A
-    record larger than ``max_file_bytes`` gets a file to itself. ``page_id`` must be unique. Other
+    ``least_bytes``, that with the largest ``page_id`` is stored and the others are revisits. No file
+    exceeds ``max_file_bytes``, unless a single record does. ``page_id`` must be unique. Other
     columns are ignored; an empty table gives an empty manifest and no archives.
     """
-    spark = pages.sparkSession
+    spark, work = pages.sparkSession, new_work_folder(pages.sparkSession, "archive-plan")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    # Only ids and digests of 20 bytes travel to find equal payloads and the order of pages.
-    digests = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.unhex(F.sha1("html")).alias("sha1"))
-    stored = digests.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(stored, "sha1").where("page_id <> refers_to").select("page_id", "refers_to")
-    plan = (assign_dense_keys(pages.select("page_id"), "page_id", "place")
-            .select("page_id", F.expr(f"(place - 1) div {shard_pages}").alias("shard"))
-            .join(revisits, "page_id", "left"))
+
+    def compressed(batch: pa.RecordBatch) -> Iterator[tuple[dict, bytes]]:
+        for page in batch.to_pylist():
+            payload = page["html"].encode()
+            about = {"page_id": page["page_id"], "url": page["url"], "size": len(payload), "sha1": hashlib.sha1(payload).digest()}
+            yield about, _record(*about.values(), date, payload)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("size", pa.int64()), ("sha1", pa.binary()), ("bytes", pa.int64())])
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([about | {"bytes": len(record) + 1} for about, record in compressed(batch)], schema=schema)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads = [html.encode() for html in batch.column("html").to_pylist()]
-            ids, urls = batch.column("page_id").to_pylist(), batch.column("url").to_pylist()
-            sizes, digests = [len(p) for p in payloads], [hashlib.sha1(p).digest() for p in payloads]
-            made = [_record(*page[:4], date, page[4]) for page in zip(ids, urls, sizes, digests, payloads, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(made, pa.binary())], names=["page_id", "url", "size", "sha1", "record"])
-
-    def with_revisits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            made = pa.array([record for _, record in compressed(batch)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), made], names=["page_id", "record"])
+
+    def revisit_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shorter = [page["refers_to"] is not None and _record(
-                page["page_id"], page["url"], page["size"], page["sha1"], date, refers_to=page["refers_to"]) or None
-                for page in batch.select(["page_id", "url", "size", "sha1", "refers_to"]).to_pylist()]
-            record = pc.coalesce(pa.array(shorter, pa.binary()), batch.column("record"))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("shard"), record],
-                                             names=["page_id", "shard", "record"])
-
-    # Pages are compressed where they are read, so that no shuffle moves their text.
-    made = (pages.mapInArrow(records, "page_id long, url string, size long, sha1 binary, record binary")
-            .join(plan, "page_id").select("page_id", "url", "size", "sha1", "record", "shard", "refers_to")
-            .mapInArrow(with_revisits, "page_id long, shard long, record binary"))
-    shard = Window.partitionBy("shard").orderBy("page_id")
-    size = F.octet_length("record") + 1
-    file = F.floor(F.sum(size).over(shard) / max_file_bytes)
-    (made.withColumn("file", file).sortWithinPartitions("shard", "file", "page_id")
-     .select("shard", "file", F.col("record").cast("string").alias("record"))
-     .write.partitionBy("shard", "file").option("lineSep", "\x00").text(f"{folder}/_unfinished"))
+            made = [None if page["refers_to"] is None else _record(
+                page["page_id"], page["url"], page["size"], page["sha1"], date, refers_to=page["refers_to"])
+                for page in batch.to_pylist()]
+            sizes = [size if record is None else len(record) + 1
+                     for size, record in zip(batch.column("bytes").to_pylist(), made, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(sizes, pa.int64()), pa.array(made, pa.binary())],
+                                             names=["page_id", "bytes", "revisit"])
+
+    # Compressing twice, to measure and to write, keeps the records themselves out of the plan of files.
+    pages.mapInArrow(measure, "page_id long, url string, size long, sha1 binary, bytes long").write.parquet(f"{work}/measured")
+    measured = spark.read.parquet(f"{work}/measured")
+    digests = measured.where(F.col("size") >= least_bytes).select("page_id", "sha1")
+    stored = digests.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    revisits = digests.join(stored, "sha1").where("page_id <> refers_to").select("page_id", "refers_to")
+    sized = measured.join(revisits, "page_id", "left").mapInArrow(revisit_records, "page_id long, bytes long, revisit binary")
+    plan, files = _numbered_by_bytes(sized, max_file_bytes, f"{work}/sized")
+    (pages.mapInArrow(records, "page_id long, record binary").join(plan, "page_id")
+     .select("file", "page_id", F.coalesce("revisit", "record").alias("record"))
+     .repartition(min(files, MOST_WRITERS), "file").sortWithinPartitions("file", "page_id")
+     .select("file", F.col("record").cast("string").alias("record"))
+     .write.partitionBy("file").option("lineSep", "\x00").text(f"{folder}/_unfinished"))
     _commit(spark, folder)
 
 
@@ -110,9 +137,8 @@ def _commit(spark: SparkSession, folder: str) -> None:
     unfinished = hadoop.Path(f"{folder}/_unfinished")
     fs = unfinished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = []
-    for status in fs.globStatus(hadoop.Path(unfinished, "shard=*/file=*/part-*")) or []:
-        shard, number = map(int, re.search(r"shard=(\d+)/file=(\d+)/part-[^/]*$", status.getPath().toString()).groups())
-        name = f"pages-{shard:08d}-{number:05d}.warc.gz"
+    for status in fs.globStatus(hadoop.Path(unfinished, "file=*/part-*")) or []:
+        name = f"pages-{re.search(r'file=([^/]+)/part-[^/]*$', status.getPath().toString())[1]}.warc.gz"
         if not fs.rename(status.getPath(), hadoop.Path(folder, name)):
             raise OSError(f"cannot rename {status.getPath()} to {name}")
         files.append((name, status.getLen()))
@@ -121,11 +147,16 @@ def _commit(spark: SparkSession, folder: str) -> None:
 
 def _members(content: bytes) -> Iterator[bytes]:
     """The parts of a file that were compressed one by one."""
-    while content:
-        reader = zlib.decompressobj(wbits=31)
-        data = reader.decompress(content)
-        content = reader.unused_data
-        if data:
+    view, at = memoryview(content), 0
+    while at < len(view):
+        reader, parts = zlib.decompressobj(wbits=31), []
+        while not reader.eof:
+            if at >= len(view):
+                raise ValueError("the archive ends inside a record")
+            piece = view[at:at + 65_536]
+            parts.append(reader.decompress(piece))
+            at += len(piece) - len(reader.unused_data)
+        if data := b"".join(parts):
             yield data
 
 

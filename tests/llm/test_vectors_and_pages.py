@@ -78,7 +78,7 @@ def test_archives_give_back_every_page(spark):
     pages = spark.createDataFrame([(i, urls.get(i, f"https://example.org/{i}"), t, "z") for i, t in html.items()],
                                   "page_id long, url string, html string, sha1 string").repartition(3)
     folder = new_work_folder(spark, "archives")
-    warc.write_archives(pages, folder, max_file_bytes=400, shard_pages=4)
+    warc.write_archives(pages, folder, max_file_bytes=8000)
     payload = {i: (t or "").encode() for i, t in html.items()}
     stored = {p: max(i for i, q in payload.items() if q == p) for p in payload.values()}
     back = {r.page_id: r for r in warc.read_archives(spark, folder).collect()}
@@ -90,10 +90,24 @@ def test_archives_give_back_every_page(spark):
         assert back[i].payload == (p if keeps else None)
     # Any reader of gzip files can read them, and the same pages give the same files.
     files = {r.path.rsplit("/", 1)[-1]: bytes(r.content) for r in spark.read.format("binaryFile").load(f"{folder}/*.warc.gz").collect()}
-    assert len(files) > 2 and sum(gzip.decompress(c).count(b"WARC/1.1\r\n") for c in files.values()) == len(html)
+    assert len(files) == 2 and sum(gzip.decompress(c).count(b"WARC/1.1\r\n") for c in files.values()) == len(html)
     again = new_work_folder(spark, "archives")
-    warc.write_archives(pages.repartition(5), again, max_file_bytes=400, shard_pages=4)
+    warc.write_archives(pages.repartition(5), again, max_file_bytes=8000)
     assert files == {r.path.rsplit("/", 1)[-1]: bytes(r.content) for r in spark.read.format("binaryFile").load(f"{again}/*.warc.gz").collect()}
     empty = new_work_folder(spark, "archives")
     warc.write_archives(pages.limit(0), empty)
     assert warc.read_archives(spark, empty).count() == 0
+
+
+def test_archives_are_nearly_full_and_never_exceed_the_limit(spark):
+    sizes = np.random.default_rng(3).integers(0, 900, 600)
+    noise = np.random.default_rng(4).integers(32, 127, 20_000).astype(np.uint8).tobytes().decode()
+    pages = spark.createDataFrame([(i, None, noise[i:i + int(n)] if i != 300 else noise[:12_000]) for i, n in enumerate(sizes)],
+                                  "page_id long, url string, html string")
+    folder = new_work_folder(spark, "archives")
+    warc.write_archives(pages, folder, max_file_bytes=16_000)
+    files = {r["file"]: r["bytes"] for r in spark.read.parquet(f"{folder}/manifest").collect()}
+    assert "pages-large-300.warc.gz" in files and max(files.values()) <= 16_000
+    shared = [n for name, n in sorted(files.items()) if "-large-" not in name]
+    assert len(shared) > 10 and min(shared[:-1]) > 16_000 * 0.75
+    assert warc.read_archives(spark, folder).count() == 600
