@@ -3,9 +3,9 @@
 The second part is an exact set-similarity join between blocks of text and notices. A notice's
 distinct words are put in order of how many documents hold them, rarest first. A block that holds
 at least a given share of the notice must hold one of the first few of them, so a text without any
-is passed over (prefix filter). For the others, the place of the first word found and the number of
-distinct words in the block bound what they can share (positional and length filters) before the
-shared words are counted.
+is passed over (prefix filter). For the others, the number of distinct words in the block (length
+filter) and how many of the notice's rarest words it lacks (positional filter) rule out most blocks
+before all shared words are counted.
 """
 
 from __future__ import annotations
@@ -111,10 +111,13 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
             begin = int(block) * longest
             words = np.unique(codes[begin:begin + 2 * longest])
             for label, notice in ordered.items():
-                held = _among(notice, words)
-                first = int(held.argmax()) if held.any() else len(notice)
-                if min(len(words), len(notice) - first) < needed[label]:
+                may_miss = len(notice) - needed[label]
+                if len(words) < needed[label]:  # too few words in the block
+                    continue
+                early = _among(notice[:2 * may_miss + 1], words)
+                if len(early) - early.sum() > may_miss:  # more missing by that place than a match allows
                     continue
+                held = _among(notice, words)
                 if held.sum() >= needed[label]:
                     found.append({"label": label, "first_word": begin, "last_word": min(begin + 2 * longest, len(codes)) - 1,
                                   "share": float(held.mean())})

@@ -111,3 +111,13 @@ def vector_links(rows, threshold):
 
 def crc(doc_id):
     return zlib.crc32(str(doc_id).encode())
+
+
+def notice_blocks(text, notices, share):
+    """(label, first word, last word) of every block that holds ``share`` of a notice's distinct words."""
+    def split(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower())
+    words, longest = split(text), max(len(split(t)) for t in notices.values())
+    return sorted((label, begin, min(begin + 2 * longest, len(words)) - 1)
+                  for begin in range(0, len(words), longest) for label, notice in notices.items()
+                  if len(set(split(notice)) & set(words[begin:begin + 2 * longest])) >= share * len(set(split(notice))))
