@@ -55,6 +55,16 @@ def test_nearest_vectors(spark, rows):
     assert vector_tree.nearest_vectors(spark.createDataFrame([], DDL), "true").count() == 0
 
 
+def test_neighbouring_leaves_share_a_region():
+    """A query is sent to a few regions, however many leaves it visits, and a region stays small."""
+    held = np.array([30, 0, 50, 40, 500, 10, 90, 20])
+    region = vector_tree.leaf_regions(held, 100)
+    assert (np.diff(region) >= 0).all()
+    total = np.bincount(region, held)
+    assert all(n <= 100 + held[region == r].max() for r, n in enumerate(total) if n)
+    assert len(vector_tree.leaf_regions(np.full(512, 10), 1024)) == 512 and vector_tree.leaf_regions(np.full(512, 10), 1024).max() == 4
+
+
 def test_neighbours_come_from_the_leaves_visited(spark):
     """Also where the tree was fitted on the whole table; ``k`` are found even if one leaf has fewer."""
     matrix = np.random.default_rng(7).standard_normal((1500, 16))
