@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import feed, sale
 from tessera.functions.csv_fields import drop_trailing_cr, split_backslash_escaped, split_doubled_quote
 from tessera.functions.identifiers import is_well_formed_date_id, model_category, revenue_per_unit
 from tessera.functions.numbers import is_bad_number, parse_number
+from tessera.operators.staging import distinct_lines
 
 NUMBER_CASES = [
     ("12", "bigint", 12, False), (" 63931 ", "bigint", 63931, False), ("12.7", "bigint", 12, False),
@@ -29,6 +31,20 @@ def test_parse_number(spark, raw, dtype, value, bad):
     assert row.b is bad
 
 
+def test_lines_are_grouped_without_sorting_whole_inputs(spark):
+    """Lines are sorted after the exchange only, so a task's memory follows a partition's size."""
+    rows = distinct_lines(feed(spark, [sale(), sale(), sale(line=3)]))
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert rows.count() == 2
+    prepared = rows._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "Aggregate" in plan and len(prepared) == 2 and "Sort" not in prepared[1]
+
+
+def test_plain_and_other_numerals_agree(spark):
+    rows = spark.createDataFrame([("-5",), ("007",), ("-0",), ("+12",), ("7\t",), (" 8",), ("9.9",)], "v string")
+    assert [r.n for r in rows.select(parse_number(F.col("v"), "int").alias("n")).collect()] == [-5, 7, 0, 12, None, 8, 9]
+
+
 def test_model_category(spark):
     df = spark.createDataFrame([("Abc-M1",), ("ABCM1",), ("-M1",), ("",), (None,), ("a-b-c",)], "m string")
     got = [r[0] for r in df.select(model_category(F.col("m"))).collect()]
