@@ -55,6 +55,14 @@ def test_nearest_vectors(spark, rows):
     assert vector_tree.nearest_vectors(spark.createDataFrame([], DDL), "true").count() == 0
 
 
+def test_rows_that_repeat_a_query_are_asked_once_each(spark):
+    """Two equal rows are two candidates and two questions: every neighbour comes four times."""
+    matrix = np.random.default_rng(3).standard_normal((30, 8)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)] * 2, "vec_id long, embedding array<float>")
+    found = [r.vec_id for r in vector_tree.nearest_vectors(rows, "vec_id = 0", 8).orderBy("rank").collect()]
+    assert len(found) == 8 and sorted(found.count(i) for i in set(found)) == [4, 4]
+
+
 def test_neighbouring_leaves_share_a_region():
     """A query is sent to a few regions, however many leaves it visits, and a region stays small."""
     held = np.array([30, 0, 50, 40, 500, 10, 90, 20])
