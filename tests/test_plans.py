@@ -54,3 +54,10 @@ def test_reports_read_only_the_columns_they_use(spark, capsys, tmp_path):
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     for unused in ("BranchName", "DealerName", "Product_Name", "file_time"):
         assert unused not in schema
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, capsys, tmp_path):
+    from tessera.sources.text_lines import numbered_lines
+    (tmp_path / "a.csv").write_text("x\ny\n")
+    plan = _plan(numbered_lines(spark, str(tmp_path)), capsys)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
