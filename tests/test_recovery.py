@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import LINES_DDL, REGISTRY_DDL, T0, feed, sale
 from row_compare import data_dir
@@ -137,3 +138,16 @@ def test_backfilled_window_has_one_row_per_sale(spark):
     columns = [*GRAIN, "Revenue", "Units_Sold"]
     assert got.select(columns).exceptAll(latest.select(columns)).count() == 0
     assert got.count() == latest.count() > 0
+
+
+def test_the_log_of_loaded_files_stays_in_few_parts(spark, folder):
+    wh = Warehouse(spark, folder, fresh=True)
+    for i in range(3):
+        wh.load_staging(feed(spark, [sale(file=f"f{i}.csv")]))
+    rows = wh.loaded_files()
+    for i in range(25):
+        wh.store.commit(wh.store.write_log(rows.limit(1).withColumn("source_file", F.lit(f"g{i}.csv")), "loaded_files", f"run={i}", rows.schema))
+    assert len(wh.store.part_names("loaded_files")) <= 20
+    names = {r[0] for r in Warehouse(spark, folder).loaded_files().select("source_file").collect()}
+    assert names == {f"f{i}.csv" for i in range(3)} | {f"g{i}.csv" for i in range(25)}
+    assert wh.load_staging(feed(spark, [sale(file="f0.csv"), sale(file="g0.csv")])) is None
