@@ -51,7 +51,18 @@ class RetailFileStream:
         lines = batch.where(
             F.col("file_name").startswith(conv.DATA_FILE_PREFIX)
             & F.col("dataset").isin(list(self.columns)))
-        lines = lines.join(self.file_counts(), ["dataset", "file_name"], "left_anti")
+        # Several outputs are made of the same lines, which are read and numbered once.
+        lines = lines.join(self.file_counts(), ["dataset", "file_name"], "left_anti").persist()
+        try:
+            self._convert(lines, marker)
+        finally:
+            lines.unpersist()
+        self._handled += 1
+        if self.stop_after_batches is not None and self._handled >= self.stop_after_batches:
+            raise RefreshStopped(f"stopped after {self._handled} batches")
+
+    def _convert(self, lines: DataFrame, marker: str) -> None:
+        """Write the JSON Lines, rejects and counts of ``lines`` and make them visible in one commit."""
         changes = []
         present = [r[0] for r in lines.select("dataset").distinct().collect()]
         count_frames = []
@@ -71,13 +82,9 @@ class RetailFileStream:
             counts = count_frames[0]
             for f in count_frames[1:]:
                 counts = counts.unionByName(f)
-            changes.append(("file_counts", marker,
-                            self.store.write(counts, "file_counts", marker, commit=False)))
+            changes += self.store.write_log(counts, "file_counts", marker, schema_of(FILE_COUNTS_DDL))
         if changes:
             self.store.commit(changes)
-        self._handled += 1
-        if self.stop_after_batches is not None and self._handled >= self.stop_after_batches:
-            raise RefreshStopped(f"stopped after {self._handled} batches")
 
     def run(self, landing_path: str, checkpoint: str, max_files_per_trigger: int = 1,
             available_now: bool = True) -> StreamingQuery:
