@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -70,6 +71,20 @@ def test_a_new_stream_reads_new_files_and_skips_known_ones(spark, folder):
     assert sorted(r.source_file for r in wh.staging().collect()) == ["f1.csv", "f2.csv"]
 
 
+def test_streamed_files_are_written_side_by_side_and_copies_once(spark, folder):
+    header = "Branch_ID,Revenue,Date_ID"
+    for name, lines in {"a/f1.csv": [header, "BR1,10,DT01000"], "a/f2.csv": ["Notes,Revenue,Branch_ID", "x,20,BR2"],
+                        "b/f1.csv": [header, "BR1,10,DT01000"]}.items():
+        os.makedirs(f"{folder}/{name[0]}", exist_ok=True)
+        with open(f"{folder}/{name}", "w") as out:
+            out.write("\r\n".join(lines))
+    for place, files in {"a": 2, "*": 1}.items():
+        wh = Warehouse(spark, f"{folder}/wh-{files}", fresh=True)
+        SalesFileStream(wh).run(f"{folder}/{place}/", f"{folder}/checkpoint-{files}", 3).awaitTermination()
+        assert sorted(r.source_file for r in wh.staging().collect()) == ["f1.csv", "f2.csv"]
+        assert len(wh.staging().inputFiles()) == files
+
+
 def test_one_bad_dataset_leaves_the_others_in_place(spark, folder):
     registry = spark.createDataFrame([("good", "at", "timestamp", 1), ("bad", "x", "string", 1), ("bad", "x", "string", 2)],
                                      REGISTRY_DDL)
