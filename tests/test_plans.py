@@ -61,3 +61,13 @@ def test_numbering_lines_does_not_shuffle_them(spark, capsys, tmp_path):
     (tmp_path / "a.csv").write_text("x\ny\n")
     plan = _plan(numbered_lines(spark, str(tmp_path)), capsys)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_running_totals_take_new_sales_in_without_a_join(spark, capsys):
+    from tessera.operators.schemas import schema_of
+    from tessera.streaming.sales_files import REVENUE_BY_DATE_DDL, merge_totals
+    wh = _loaded(spark)
+    old = spark.createDataFrame([("DT00001", 5, 1, 1)], schema_of(REVENUE_BY_DATE_DDL))
+    totals = merge_totals(old, wh.staging())
+    assert "Join" not in _plan(totals, capsys)
+    assert {r.Date_ID: (r.revenue, r.sales) for r in totals.collect()}["DT00001"] == (105, 2)
