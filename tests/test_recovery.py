@@ -85,6 +85,18 @@ def test_streamed_files_are_written_side_by_side_and_copies_once(spark, folder):
         assert len(wh.staging().inputFiles()) == files
 
 
+def test_a_stream_keeps_its_tables_in_few_files(spark, folder):
+    wh = Warehouse(spark, folder)
+    stream = SalesFileStream(wh)
+    for i in range(6):
+        stream.handle(feed(spark, [sale(file=f"f{i}.csv", branch=f"BR{9 - i}", date=f"DT0100{i}"),
+                                   sale(file=f"f{i}.csv", line=3, branch="BR9", date="DT01000", revenue=None)]), i)
+    assert [len(t.inputFiles()) <= 2 for t in (stream.revenue_by_date(), stream.branch_state())] == [True, True]
+    assert {r.Branch_ID: r.dim_branch_key for r in stream.branch_dimension().collect()} == {f"BR{9 - i}": i + 1 for i in range(6)}
+    assert {tuple(r) for r in stream.revenue_by_date().collect()} == (
+        {("DT01000", 100, 6 + 1, 7)} | {(f"DT0100{i}", 100, 1, 1) for i in range(1, 6)})
+
+
 def test_one_bad_dataset_leaves_the_others_in_place(spark, folder):
     registry = spark.createDataFrame([("good", "at", "timestamp", 1), ("bad", "x", "string", 1), ("bad", "x", "string", 2)],
                                      REGISTRY_DDL)
