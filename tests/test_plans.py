@@ -71,3 +71,11 @@ def test_running_totals_take_new_sales_in_without_a_join(spark, capsys):
     totals = merge_totals(old, wh.staging())
     assert "Join" not in _plan(totals, capsys)
     assert {r.Date_ID: (r.revenue, r.sales) for r in totals.collect()}["DT00001"] == (105, 2)
+
+
+def test_the_folder_of_a_row_is_found_without_a_regular_expression(spark, capsys, tmp_path):
+    from tessera.plans.warehouse import _folder_read
+    spark.range(1).write.parquet(f"{tmp_path}/lo=none-1")
+    folders = spark.read.parquet(f"{tmp_path}/lo=none-1").select(_folder_read().alias("folder"))
+    assert [r.folder for r in folders.collect()] == ["lo=none-1"]
+    assert "regexp" not in _plan(folders, capsys)
