@@ -73,6 +73,14 @@ def test_running_totals_take_new_sales_in_without_a_join(spark, capsys):
     assert {r.Date_ID: (r.revenue, r.sales) for r in totals.collect()}["DT00001"] == (105, 2)
 
 
+def test_a_first_load_shuffles_no_lines_to_look_for_loaded_files(spark, capsys):
+    from tessera.operators.staging import new_files_only
+    wh = Warehouse(spark, new_work_folder(spark, "plans"), fresh=True)
+    new = new_files_only(feed(spark, [sale()]), wh.loaded_files())
+    assert "Exchange" not in _plan(new, capsys)
+    assert new.count() == 1
+
+
 def test_the_folder_of_a_row_is_found_without_a_regular_expression(spark, capsys, tmp_path):
     from tessera.plans.warehouse import _folder_read
     spark.range(1).write.parquet(f"{tmp_path}/lo=none-1")
