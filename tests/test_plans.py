@@ -87,3 +87,15 @@ def test_the_folder_of_a_row_is_found_without_a_regular_expression(spark, capsys
     folders = spark.read.parquet(f"{tmp_path}/lo=none-1").select(_folder_read().alias("folder"))
     assert [r.folder for r in folders.collect()] == ["lo=none-1"]
     assert "regexp" not in _plan(folders, capsys)
+
+
+def test_a_load_keeps_the_earliest_landing_of_a_line_without_an_aggregate(spark, capsys):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+    from tessera.operators.staging import first_landings
+    landed = feed(spark, [sale(line=1), sale(line=2)])
+    again = landed.where("line_no = 1").withColumn("file_time", F.col("file_time") + timedelta(days=1))
+    kept = first_landings(again.unionByName(landed))
+    assert "Aggregate" not in _plan(kept, capsys)
+    assert sorted(kept.collect()) == sorted(landed.collect())
