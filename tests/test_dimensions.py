@@ -101,3 +101,11 @@ def test_attribute_conflicts_count_exact_names(spark):
     ], SILVER_LIKE)
     got = {r.business_key: (r.names, r.chosen) for r in dims.attribute_conflicts(rows, {"branch": BRANCH}).collect()}
     assert got == {"BR1": (3, "North ")}
+
+
+def test_labels_that_are_no_dates_rank_as_text(spark):
+    rows = spark.createDataFrame([
+        ("BR1", "Date", "DT00002"), ("BR1", "Longer", "DT000021"), ("BR2", "Date", "DT99999"), ("BR2", "Word", "later"),
+        ("BR3", "Date", "DT00001"), ("BR3", "None", None), ("BR4", "Only", None)], SILVER_LIKE)
+    got = {r.Branch_ID: r.BranchName for r in dims.members(rows, BRANCH).collect()}
+    assert got == {"BR1": "Longer", "BR2": "Word", "BR3": "Date", "BR4": "Only"}

@@ -99,3 +99,12 @@ def test_a_load_keeps_the_earliest_landing_of_a_line_without_an_aggregate(spark,
     kept = first_landings(again.unionByName(landed))
     assert "Aggregate" not in _plan(kept, capsys)
     assert sorted(kept.collect()) == sorted(landed.collect())
+
+
+def test_members_are_grouped_by_hashing_and_silver_is_read_once(spark, capsys):
+    from tessera.operators import dimensions as dims
+    wh = _loaded(spark)
+    assert "HashAggregate" in _plan(dims.members(wh.silver(), dims.BRANCH), capsys)
+    merged = dims.upsert(wh.dimension(dims.BRANCH), wh.silver(), dims.BRANCH)
+    assert "Scan parquet" not in _plan(merged, capsys)
+    assert sorted(merged.collect()) == sorted(wh.dimension(dims.BRANCH).collect())
