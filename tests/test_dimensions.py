@@ -6,7 +6,7 @@ import pytest
 from tessera.operators import dimensions as dims
 from tessera.operators.dimensions import BRANCH, DEALER
 from tessera.operators.keys import assign_dense_keys
-from tessera.operators.upsert import DuplicateSourceKey, latest_per_key, upsert
+from tessera.operators.upsert import DuplicateSourceKey, latest_per_key, latest_rows, upsert
 
 SILVER_LIKE = "Branch_ID string, BranchName string, Date_ID string"
 
@@ -109,3 +109,14 @@ def test_labels_that_are_no_dates_rank_as_text(spark):
         ("BR3", "Date", "DT00001"), ("BR3", "None", None), ("BR4", "Only", None)], SILVER_LIKE)
     got = {r.Branch_ID: r.BranchName for r in dims.members(rows, BRANCH).collect()}
     assert got == {"BR1": "Longer", "BR2": "Word", "BR3": "Date", "BR4": "Only"}
+
+
+def test_latest_rows_are_those_of_latest_per_key(spark):
+    rows = spark.createDataFrame([
+        ("a", None, 1, 5), ("a", None, 2, 3), (None, "a", 1, 7), ("a", "b", 1, None), ("a", "b", 1, 2), ("a", "b", None, 9)],
+        "k string, l string, at int, v int")
+    columns = ["k", "l", "at", "v"]
+    expected = latest_per_key(rows, ["k", "l"], ["at"], columns).drop("versions").collect()
+    got = latest_rows(rows, ["k", "l"], ["at"], columns).collect()
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert ("a", "b", 1, 2) in got
